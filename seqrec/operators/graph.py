@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pair_structs(items: Column, weights: Sequence[int]) -> Column:
+def pair_structs(items: Column, weights: Sequence[int]) -> Column:
     """``array<struct<place, distance, src, dst, weight>>`` for one sequence."""
     frame = len(weights)
     weight_of = F.array(*[F.lit(w) for w in weights])
@@ -41,7 +41,7 @@ def _pair_structs(items: Column, weights: Sequence[int]) -> Column:
 
 def forward_pairs(sequences: DataFrame, weights: Sequence[int], key: str = "pid") -> DataFrame:
     """``key, place, distance, src, dst, weight``: every weighted forward pair."""
-    pairs = sequences.select(key, F.inline(_pair_structs(F.col("items"), weights)))
+    pairs = sequences.select(key, F.inline(pair_structs(F.col("items"), weights)))
     return pairs
 
 
@@ -52,7 +52,7 @@ def cooccurrence(sequences: DataFrame, weights: Sequence[int]) -> DataFrame:
     and summed with a map-side partial aggregate, so a hot pair costs one
     row per task before the shuffle.
     """
-    pairs = sequences.select(F.inline(_pair_structs(F.col("items"), weights)))
+    pairs = sequences.select(F.inline(pair_structs(F.col("items"), weights)))
     edges = pairs.groupBy("src", "dst").agg(F.sum("weight").alias("score"))
     return edges.where(F.col("score") > 0).select(
         F.col("src").cast("int"), F.col("dst").cast("int"), F.col("score").cast("long")

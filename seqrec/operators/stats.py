@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from seqrec.functions.columns import is_slice_name
 
+# Columns of a playlists row that make two rows identical.
+PLAYLIST_COLUMNS = ["pid", "slice_file", "name", "collaborative", "modified_at", "num_followers", "description", "tracks"]
+
 
 def source_files(playlists: DataFrame) -> DataFrame:
     """``slice_file, is_slice, rows, playlists`` per distinct source file."""
@@ -57,12 +60,13 @@ def grouped_counts(
     return projected.groupBy(*by).count()
 
 
-def file_defects(playlists: DataFrame) -> DataFrame:
-    """Per source file: rows, empty_rows, null_uri, duplicate_entries, shared_pos, repeated_rows.
+def row_defects(playlists: DataFrame) -> DataFrame:
+    """Per row: its file, a SHA-256 digest of the whole row and its entry-level defects.
 
     Entry-level figures are computed inside each row with array functions (no
-    shuffle); repeated rows are found by grouping on a SHA-256 digest of the
-    whole row, so only the digest is shuffled.
+    shuffle). ``dups`` counts entries equal to an earlier entry in pos and
+    non-NULL track URI; ``shared`` counts positions holding two or more
+    distinct non-NULL track URIs.
     """
     known = F.filter("tracks", lambda e: e["track_uri"].isNotNull())
     pairs = F.array_distinct(F.transform(known, lambda e: F.struct(e["pos"].alias("p"), e["track_uri"].alias("u"))))
@@ -70,37 +74,51 @@ def file_defects(playlists: DataFrame) -> DataFrame:
     shared = F.array_distinct(
         F.filter(positions, lambda p: F.size(F.filter(positions, lambda q: q == p)) >= 2)
     )
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in playlists.columns])), 256)
-    per_row = playlists.select(
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in PLAYLIST_COLUMNS])), 256)
+    return playlists.select(
         "slice_file",
-        digest.alias("_digest"),
-        (F.size("tracks") == 0).cast("int").alias("_empty"),
-        F.size(F.filter("tracks", lambda e: e["track_uri"].isNull())).alias("_null_uri"),
-        (F.size(known) - F.size(pairs)).alias("_dups"),
-        F.size(shared).alias("_shared"),
+        digest.alias("digest"),
+        (F.size("tracks") == 0).cast("long").alias("empty"),
+        F.size(F.filter("tracks", lambda e: e["track_uri"].isNull())).cast("long").alias("null_uri"),
+        (F.size(known) - F.size(pairs)).cast("long").alias("dups"),
+        F.size(shared).cast("long").alias("shared"),
     )
-    per_digest = per_row.groupBy("slice_file", "_digest").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.sum("_empty").alias("_empty"),
-        F.sum("_null_uri").alias("_null_uri"),
-        F.sum("_dups").alias("_dups"),
-        F.sum("_shared").alias("_shared"),
+
+
+def defects_per_file(figures: DataFrame) -> DataFrame:
+    """Per file: rows, empty_rows, null_uri, duplicate_entries, shared_pos, repeated_rows.
+
+    Repeated rows are found by grouping on the row digest, so only digests are
+    shuffled; every copy is still examined for entry-level defects.
+    """
+    per_digest = figures.groupBy("slice_file", "digest").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.sum("empty").alias("empty"),
+        F.sum("null_uri").alias("null_uri"),
+        F.sum("dups").alias("dups"),
+        F.sum("shared").alias("shared"),
     )
     per_file = per_digest.groupBy("slice_file").agg(
-        F.sum("_copies").alias("rows"),
-        F.sum("_empty").alias("empty_rows"),
-        F.sum("_null_uri").alias("null_uri"),
-        F.sum("_dups").alias("duplicate_entries"),
-        F.sum("_shared").alias("shared_pos"),
-        F.sum(F.col("_copies") - 1).alias("repeated_rows"),
+        F.sum("copies").alias("rows"),
+        F.sum("empty").alias("empty_rows"),
+        F.sum("null_uri").alias("null_uri"),
+        F.sum("dups").alias("duplicate_entries"),
+        F.sum("shared").alias("shared_pos"),
+        F.sum(F.col("copies") - 1).alias("repeated_rows"),
     )
+    counts = ["rows", "empty_rows", "null_uri", "duplicate_entries", "shared_pos", "repeated_rows"]
     return per_file.select(
         "slice_file",
         is_slice_name("slice_file").alias("is_slice"),
-        *[F.col(c).cast("long") for c in ["rows", "empty_rows", "null_uri", "duplicate_entries", "shared_pos", "repeated_rows"]],
+        *[F.col(c).cast("long") for c in counts],
     )
 
 
+def file_defects(playlists: DataFrame) -> DataFrame:
+    """Per source file defect counts (see :func:`defects_per_file`)."""
+    return defects_per_file(row_defects(playlists))
+
+
 def latest_versions(slices: DataFrame) -> DataFrame:
     """``pid, slice_file, modified_at, num_entries`` of each playlist's newest row.
 
