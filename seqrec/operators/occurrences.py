@@ -4,20 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqrec.params import LEVELS
 
 
+def entry_fields(*fields: str) -> Column:
+    """``array<struct>`` of only the named entry fields, in entry order.
+
+    Built from the per-field arrays (``tracks.<field>``), so the Parquet scan
+    reads just those nested columns instead of whole entries.
+    """
+    return F.arrays_zip(*[F.col(f"tracks.{f}").alias(f) for f in fields])
+
+
 def entries(playlists: DataFrame, *fields: str) -> DataFrame:
     """One row per entry of every playlist: ``pid`` plus the named entry fields.
 
     Empty track lists give no rows. Repeated rows and duplicate entries are
-    kept. Only the named struct fields are read, so nested pruning keeps the
-    Parquet scan to those columns.
+    kept.
     """
-    exploded = playlists.select("pid", F.explode("tracks").alias("e"))
+    exploded = playlists.select("pid", F.explode(entry_fields(*fields)).alias("e"))
     return exploded.select("pid", *[F.col(f"e.{f}").alias(f) for f in fields])
 
 
@@ -37,7 +45,8 @@ def occurrences(playlists: DataFrame, levels: Sequence[str] = LEVELS) -> DataFra
             for level in levels
         ]
     )
-    exploded = playlists.select("pid", F.explode("tracks").alias("e"))
+    fields = ["pos"] + [f"{level}_{kind}" for level in levels for kind in ("uri", "name")]
+    exploded = playlists.select("pid", F.explode(entry_fields(*fields)).alias("e"))
     unpivoted = exploded.select("pid", F.col("e.pos").alias("pos"), F.inline(per_level))
     return unpivoted.where(F.col("uri").isNotNull())
 

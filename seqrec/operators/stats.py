@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqrec.functions.columns import is_slice_name
+from seqrec.operators.occurrences import entry_fields
 
 # Columns of a playlists row that make two rows identical.
 PLAYLIST_COLUMNS = ["pid", "slice_file", "name", "collaborative", "modified_at", "num_followers", "description", "tracks"]
@@ -31,7 +32,8 @@ def first_files(files: DataFrame, n: int) -> DataFrame:
 
 def catalog_statistics(slices: DataFrame) -> DataFrame:
     """One row sizing the dump: files, rows, playlists, empty rows, entries, distinct items."""
-    rows = slices.select("slice_file", "pid", F.posexplode_outer("tracks").alias("at", "e"))
+    fields = entry_fields("track_uri", "artist_uri", "album_uri")
+    rows = slices.select("slice_file", "pid", F.posexplode_outer(fields).alias("at", "e"))
     return rows.agg(
         F.count_distinct("slice_file").alias("slice_files"),
         F.count(F.when(F.col("at").isNull() | (F.col("at") == 0), 1)).alias("rows"),
@@ -70,10 +72,23 @@ def row_defects(playlists: DataFrame) -> DataFrame:
     """
     known = F.filter("tracks", lambda e: e["track_uri"].isNotNull())
     pairs = F.array_distinct(F.transform(known, lambda e: F.struct(e["pos"].alias("p"), e["track_uri"].alias("u"))))
-    positions = F.transform(pairs, lambda x: x["p"])
-    shared = F.array_distinct(
-        F.filter(positions, lambda p: F.size(F.filter(positions, lambda q: q == p)) >= 2)
+    # One pass over the sorted positions of the distinct pairs: a position held
+    # by two URIs appears next to itself. The lambda reads only its
+    # accumulator, so the sorted array is built once per row.
+    positions = F.array_sort(F.transform(pairs, lambda x: x["p"]))
+    start = F.struct(
+        F.lit(None).cast("long").alias("prev"), F.lit(None).cast("long").alias("last"), F.lit(0).alias("n")
     )
+
+    def step(acc, p):
+        repeat = (p == acc["prev"]) & (acc["last"].isNull() | (p != acc["last"]))
+        return F.struct(
+            p.alias("prev"),
+            F.when(repeat, p).otherwise(acc["last"]).alias("last"),
+            (acc["n"] + F.when(repeat, 1).otherwise(0)).alias("n"),
+        )
+
+    shared = F.aggregate(positions, start, step, lambda acc: acc["n"])
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in PLAYLIST_COLUMNS])), 256)
     return playlists.select(
         "slice_file",
@@ -81,7 +96,7 @@ def row_defects(playlists: DataFrame) -> DataFrame:
         (F.size("tracks") == 0).cast("long").alias("empty"),
         F.size(F.filter("tracks", lambda e: e["track_uri"].isNull())).cast("long").alias("null_uri"),
         (F.size(known) - F.size(pairs)).cast("long").alias("dups"),
-        F.size(shared).cast("long").alias("shared"),
+        shared.cast("long").alias("shared"),
     )
 
 

@@ -16,7 +16,7 @@ from seqrec.operators import graph as G
 from seqrec.operators import recommend as R
 from seqrec.operators import sequences as S
 from seqrec.operators import vocab as V
-from seqrec.operators.occurrences import level_occurrences, occurrences
+from seqrec.operators.occurrences import entry_fields, level_occurrences, occurrences
 from seqrec.params import Params
 from seqrec.session import cut_lineage
 from seqrec.sources.playlists import read_challenge, read_holdouts, read_playlists, slice_rows
@@ -102,7 +102,7 @@ class Dump:
         """``pid, seeds, num_unknown`` for every partial playlist (seeds may be empty)."""
         if level not in self._queries:
             given = self.challenge.select(
-                "pid", F.posexplode_outer("tracks").alias("at", "e")
+                "pid", F.posexplode_outer(entry_fields("pos", f"{level}_uri")).alias("at", "e")
             ).select("pid", "at", F.col("e.pos").alias("pos"), F.col(f"e.{level}_uri").alias("uri"))
             lookup = V.level_vocab(self.vocab_for(level), level).select("uri", "idx")
             joined = given.join(lookup, "uri", "left")
