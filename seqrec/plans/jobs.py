@@ -540,3 +540,35 @@ def resume_recommendations(
     picks = R.recommend(pending, dump.graph("track"), dump.vocab_size("track"), dump.params)
     picks.write.mode("append").parquet(stored)
     return spark.read.schema(R.PICKS).parquet(stored)
+
+
+def graph_law_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per level: the graph's total score beside the closed-form total over sequence lengths.
+
+    The two agree exactly when no pair was lost or counted twice.
+    """
+    dump = Dump(spark, folder)
+    parts = []
+    for level in LEVELS:
+        seqs = dump.sequences(level)
+        built = G.cooccurrence(seqs, dump.params.weights).select(
+            F.col("score").alias("built"), F.lit(0).cast("long").alias("law")
+        )
+        law = G.expected_total_score(seqs, dump.params.weights).select(
+            F.lit(0).cast("long").alias("built"), F.col("total_score").alias("law")
+        )
+        both = built.unionByName(law).agg(
+            F.sum("built").cast("long").alias("total_score"), F.sum("law").cast("long").alias("expected_score")
+        )
+        parts.append(
+            both.select(
+                F.lit(level).alias("level"),
+                "total_score",
+                "expected_score",
+                (F.col("total_score") == F.col("expected_score")).alias("consistent"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
