@@ -9,40 +9,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def pair_structs(items: Column, weights: Sequence[int]) -> Column:
-    """``array<struct<place, distance, src, dst, weight>>`` for one sequence."""
-    frame = len(weights)
-    weight_of = F.array(*[F.lit(w) for w in weights])
-    n = F.size(items)
-
-    def at_place(i: Column) -> Column:
-        reach = F.least(F.lit(frame), n - 1 - i)
-        return F.transform(
-            F.sequence(F.lit(1), reach),
-            lambda d: F.struct(
-                i.alias("place"),
-                d.alias("distance"),
-                F.element_at(items, i + 1).alias("src"),
-                F.element_at(items, i + d + 1).alias("dst"),
-                F.element_at(weight_of, d).alias("weight"),
-            ),
-        )
+def pairs_by_distance(df: DataFrame, weights: Sequence[int], keep: list[str]) -> DataFrame:
+    """``keep..., place, distance, src, dst, weight`` without per-element lambdas.
 
-    # With fewer than two items there is no place with a follower; sequence()
-    # would count downwards, so guard it.
-    return F.when(
-        n >= 2, F.flatten(F.transform(F.sequence(F.lit(0), n - 2), at_place))
-    ).otherwise(F.array())
+    One row per sequence and distance ``d``; the pairs at distance ``d`` are the
+    list zipped with itself shifted by ``d`` (``slice`` and ``arrays_zip``).
+    """
+    frame = len(weights)
+    by_d = df.select(*keep, "items", F.explode(F.sequence(F.lit(1), F.lit(frame))).alias("distance"))
+    m = F.size("items") - F.col("distance")
+    zipped = F.when(
+        m > 0,
+        F.arrays_zip(
+            F.sequence(F.lit(0), m - 1).alias("place"),
+            F.slice("items", 1, F.greatest(m, F.lit(1))).alias("src"),
+            F.slice("items", F.col("distance") + 1, F.greatest(m, F.lit(1))).alias("dst"),
+        ),
+    )
+    weight = F.element_at(F.array(*[F.lit(w) for w in weights]), F.col("distance"))
+    return by_d.select(*keep, "distance", weight.alias("weight"), F.inline(zipped))
 
 
 def forward_pairs(sequences: DataFrame, weights: Sequence[int], key: str = "pid") -> DataFrame:
     """``key, place, distance, src, dst, weight``: every weighted forward pair."""
-    pairs = sequences.select(key, F.inline(pair_structs(F.col("items"), weights)))
-    return pairs
+    pairs = pairs_by_distance(sequences, weights, [key])
+    return pairs.select(
+        key, F.col("place").cast("int"), F.col("distance").cast("int"), "src", "dst", F.col("weight").cast("int")
+    )
 
 
 def cooccurrence(sequences: DataFrame, weights: Sequence[int]) -> DataFrame:
@@ -52,7 +49,7 @@ def cooccurrence(sequences: DataFrame, weights: Sequence[int]) -> DataFrame:
     and summed with a map-side partial aggregate, so a hot pair costs one
     row per task before the shuffle.
     """
-    pairs = sequences.select(F.inline(pair_structs(F.col("items"), weights)))
+    pairs = pairs_by_distance(sequences, weights, [])
     edges = pairs.groupBy("src", "dst").agg(F.sum("weight").alias("score"))
     return edges.where(F.col("score") > 0).select(
         F.col("src").cast("int"), F.col("dst").cast("int"), F.col("score").cast("long")

@@ -442,8 +442,9 @@ def candidate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_continuations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Up to ``k`` tracks per partial playlist; writes the predictions file."""
     out = out or fresh_folder(spark, "predictions")
-    picks = Dump(spark, folder).recommendations("track")
-    sinks.write_predictions(picks, out)
+    Dump(spark, folder).recommendations("track").write.mode("overwrite").parquet(f"{out}/picks")
+    picks = spark.read.schema(R.PICKS).parquet(f"{out}/picks")
+    sinks.write_predictions(picks, f"{out}/predictions")
     return picks
 
 
