@@ -155,3 +155,13 @@ def top_per_group(counts: DataFrame, group: str, item: str, value: str, n: int)
     w = Window.partitionBy(group).orderBy(F.col(value).desc(), F.col(item).asc())
     ranked = counts.select(group, item, value, F.row_number().over(w).alias("rank"))
     return ranked.where(F.col("rank") <= n).select(group, F.col("rank").cast("int"), item, value)
+
+
+def sql_view(df: DataFrame, view: str, query: str) -> DataFrame:
+    """Register ``df`` as a temporary view and run a SQL query over it.
+
+    Catalyst plans the SQL like the equivalent DataFrame calls, so pushdown and
+    pruning apply to the view's source.
+    """
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(query)

@@ -112,3 +112,14 @@ def list_source_files(spark: SparkSession, folder: str) -> DataFrame:
 def slice_rows(playlists: DataFrame) -> DataFrame:
     """Rows that come from slice files; copies in other files are ignored."""
     return playlists.where(is_slice_name("slice_file"))
+
+
+def read_first_slices(spark: SparkSession, folder: str, n: int) -> DataFrame:
+    """Read only the first ``n`` slice documents of ``folder`` in name order (a development sample).
+
+    The listing is distributed; only the ``n`` chosen paths reach the driver,
+    to be handed to the reader.
+    """
+    files = list_source_files(spark, folder).where("is_slice")
+    chosen = [r.path for r in files.orderBy("file_name").limit(n).select("path").collect()]
+    return read_slice_documents(spark, chosen)

@@ -36,3 +36,22 @@ def test_index_list_parsing(spark):
     df = spark.createDataFrame([("3,1",), ("",), (None,), ("7",)], "s string")
     got = [r.v for r in df.select(parse_index_list("s").alias("v")).collect()]
     assert got == [[3, 1], [], [], [7]]
+
+
+def test_first_slices_of_raw_documents(spark):
+    folder = tempfile.mkdtemp(prefix="slices-")
+    for i, name in enumerate(["slice.2.json", "Slice.1.json", "slice.0.json", "notes.json"]):
+        _write(folder, name, [{"pid": i, "tracks": []}])
+    from seqrec.sources.playlists import read_first_slices
+
+    got = sorted(r.slice_file for r in read_first_slices(spark, folder, 2).collect())
+    # Code-point order puts upper case first.
+    assert got == ["Slice.1.json", "slice.0.json"]
+
+
+def test_sql_view_over_occurrences(spark):
+    from seqrec.operators.stats import sql_view
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "pid long, uri string")
+    got = sql_view(df, "occ_test", "SELECT uri, count(*) AS n FROM occ_test GROUP BY uri ORDER BY uri").collect()
+    assert [(r.uri, r.n) for r in got] == [("a", 2), ("b", 1)]
