@@ -312,6 +312,7 @@ def first_slices_graph(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     """The track graph of the first ``n`` slice files, with its own vocabulary."""
     base = Dump(spark, folder)
     files = ST.first_files(ST.source_files(base.slices), n).select("slice_file")
+    # At most n file names: bounded by the parameter.
     sample = base.slices.join(F.broadcast(files), "slice_file", "left_semi")
     dump = Dump(spark, folder, base.params, playlists=sample)
     return G.cooccurrence(dump.sequences("track"), dump.params.weights)
@@ -326,9 +327,9 @@ def merge_graph_increment(spark: SparkSession, folder: str, out: str | None = No
     files = dump.slices.select("slice_file").distinct()
     numbered = dense_ordinal(files, [F.col("slice_file").asc()], out="_n")
     half = numbered.count() // 2
-    # One row per source file: bounded by the number of files.
+    # One row per source file; adaptive execution broadcasts it only when small.
     parts = numbered.select("slice_file", (F.col("_n") < half).alias("old"))
-    rows = dump.slices.join(F.broadcast(parts), "slice_file")
+    rows = dump.slices.join(parts, "slice_file")
     vocab = dump.vocab_for("track")
 
     def part_graph(old: bool) -> DataFrame:
