@@ -29,23 +29,25 @@ def entries(playlists: DataFrame, *fields: str) -> DataFrame:
     return exploded.select("pid", *[F.col(f"e.{f}").alias(f) for f in fields])
 
 
-def occurrences(playlists: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
+def occurrences(playlists: DataFrame, levels: Sequence[str] = LEVELS, names: bool = True) -> DataFrame:
     """One row per entry and level whose URI is not NULL.
 
     Columns ``pid, pos, level, uri, name``; the name may be NULL and is kept
-    exactly as stored.
+    exactly as stored. With ``names=False`` the name column is NULL and the
+    name fields are not read at all.
     """
     per_level = F.array(
         *[
             F.struct(
                 F.lit(level).alias("level"),
                 F.col(f"e.{level}_uri").alias("uri"),
-                F.col(f"e.{level}_name").alias("name"),
+                (F.col(f"e.{level}_name") if names else F.lit(None).cast("string")).alias("name"),
             )
             for level in levels
         ]
     )
-    fields = ["pos"] + [f"{level}_{kind}" for level in levels for kind in ("uri", "name")]
+    kinds = ("uri", "name") if names else ("uri",)
+    fields = ["pos"] + [f"{level}_{kind}" for level in levels for kind in kinds]
     exploded = playlists.select("pid", F.explode(entry_fields(*fields)).alias("e"))
     unpivoted = exploded.select("pid", F.col("e.pos").alias("pos"), F.inline(per_level))
     return unpivoted.where(F.col("uri").isNotNull())

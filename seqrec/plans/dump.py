@@ -58,11 +58,27 @@ class Dump:
     def occurrences(self, levels=None) -> DataFrame:
         return occurrences(self.slices, levels or self.params.levels)
 
+    @cached_property
+    def dictionary(self) -> DataFrame:
+        """``level, uri, idx, freq, title`` for every level (one shared fit, names read)."""
+        return V.popularity_index(V.item_stats(self.occurrences()))
+
     @cached_property
     def vocab(self) -> DataFrame:
-        """``level, uri, idx, freq, title`` for every level (one shared fit)."""
-        stats = V.item_stats(self.occurrences())
-        return V.popularity_index(stats)
+        """``level, uri, idx, freq`` for every level; the dictionary's when already built."""
+        if "dictionary" in self.__dict__:
+            return self.dictionary
+        counts = V.item_popularity(occurrences(self.slices, self.params.levels, names=False))
+        return V.popularity_index(counts)
+
+    def level_dictionary(self, level: str) -> DataFrame:
+        """``level, uri, idx, freq, title`` of one level."""
+        if "dictionary" in self.__dict__:
+            return self.dictionary.where(F.col("level") == level)
+        key = f"_dictionary_{level}"
+        if key not in self.__dict__:
+            self.__dict__[key] = V.popularity_index(V.item_stats(occurrences(self.slices, [level])))
+        return self.__dict__[key]
 
     @cached_property
     def track_vocab(self) -> DataFrame:
@@ -73,7 +89,13 @@ class Dump:
         return V.popularity_index(counts)
 
     def vocab_for(self, level: str) -> DataFrame:
-        return self.track_vocab if level == "track" and "vocab" not in self.__dict__ else self.vocab
+        """The vocabulary that holds ``level``, reusing whatever this run already fitted."""
+        for name in ("dictionary", "vocab"):
+            if name in self.__dict__:
+                return self.__dict__[name]
+        if f"_dictionary_{level}" in self.__dict__:
+            return self.__dict__[f"_dictionary_{level}"]
+        return self.track_vocab if level == "track" else self.vocab
 
     def vocab_size(self, level: str) -> int:
         if level not in self._vocab_size:

@@ -18,7 +18,7 @@ from seqrec.operators import recommend as R
 from seqrec.operators import sequences as S
 from seqrec.operators import stats as ST
 from seqrec.operators import vocab as V
-from seqrec.operators.occurrences import entries, level_occurrences
+from seqrec.operators.occurrences import entries, level_occurrences, occurrences
 from seqrec.params import LEVELS, Params
 from seqrec.plans.dump import Dump
 from seqrec.session import fresh_folder
@@ -103,13 +103,13 @@ def latest_playlist_versions(spark: SparkSession, folder: str, table: str | None
 
 def item_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences per (level, uri), repeats included."""
-    return V.item_popularity(Dump(spark, folder).occurrences())
+    dump = Dump(spark, folder)
+    return V.item_popularity(occurrences(dump.slices, dump.params.levels, names=False))
 
 
 def popularity_index(spark: SparkSession, folder: str) -> DataFrame:
     """Dense popularity index per level: level, uri, idx, freq."""
-    vocab = V.popularity_index(V.item_popularity(Dump(spark, folder).occurrences()))
-    return vocab.select("level", "uri", "idx", "freq")
+    return Dump(spark, folder).vocab.select("level", "uri", "idx", "freq")
 
 
 def track_playlist_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +164,7 @@ def build_lookup_dictionaries(spark: SparkSession, folder: str, out: str | None
     """Fit the vocabulary of every level and write the four lookup tables per level."""
     out = out or fresh_folder(spark, "dictionaries")
     dump = Dump(spark, folder)
-    vocab = dump.vocab
+    vocab = dump.dictionary
     titles = V.title_index(V.distinct_uri_names(dump.occurrences()), vocab)
     sinks.write_dictionaries(V.lookup_tables(vocab, titles), out)
     return vocab.select("level", "idx", "uri", "freq", "title")
@@ -270,6 +270,7 @@ def graph_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def graph_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per level: edges, total score, self-edges, nodes."""
     dump = Dump(spark, folder)
+    dump.vocab  # one fit shared by the three levels
     parts = [
         G.graph_summary(G.cooccurrence(dump.sequences(level), dump.params.weights)).select(
             F.lit(level).alias("level"), "*"
@@ -300,8 +301,8 @@ def neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:
 def top_followers_named(spark: SparkSession, folder: str, n: int = TOP_FOLLOWERS) -> DataFrame:
     """The ``n`` best followers of every track, with URIs and titles."""
     dump = Dump(spark, folder)
+    vocab = dump.level_dictionary("track")
     ranked = G.top_neighbours(dump.graph("track"), n)
-    vocab = dump.vocab
     src = V.decode(ranked, vocab, "track", idx_col="src", uri_col="src_uri")
     titles = V.level_vocab(vocab, "track").select(F.col("idx").alias("dst"), F.col("title").alias("dst_title"))
     dst = V.decode(src.join(titles, "dst", "left"), vocab, "track", idx_col="dst", uri_col="dst_uri")
@@ -550,6 +551,7 @@ def graph_law_check(spark: SparkSession, folder: str) -> DataFrame:
     The two agree exactly when no pair was lost or counted twice.
     """
     dump = Dump(spark, folder)
+    dump.vocab  # one fit shared by the three levels
     parts = []
     for level in LEVELS:
         seqs = dump.sequences(level)
