@@ -58,10 +58,23 @@ class Dump:
     def occurrences(self, levels=None) -> DataFrame:
         return occurrences(self.slices, levels or self.params.levels)
 
+    @cached_property
+    def name_counts(self) -> DataFrame:
+        """``level, uri, name, n``: entries per exact (URI, name) pairing, NULL names included.
+
+        One map-side combined pass over the entries; every name-based figure
+        (titles, title index, clashes, spelling variants) derives from it.
+        """
+        counts = self.occurrences().groupBy("level", "uri", "name").agg(F.count(F.lit(1)).alias("n"))
+        return cut_lineage(counts)
+
     @cached_property
     def dictionary(self) -> DataFrame:
         """``level, uri, idx, freq, title`` for every level (one shared fit, names read)."""
-        return V.popularity_index(V.item_stats(self.occurrences()))
+        stats = self.name_counts.groupBy("level", "uri").agg(
+            F.sum("n").alias("freq"), F.max("name").alias("title")
+        )
+        return V.popularity_index(stats)
 
     @cached_property
     def vocab(self) -> DataFrame:

@@ -137,22 +137,21 @@ def distinct_uri_names(spark: SparkSession, folder: str) -> DataFrame:
 def title_index_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Title-to-index per level: the highest index among URIs seen with a name."""
     dump = Dump(spark, folder)
-    return V.title_index(V.distinct_uri_names(dump.occurrences()), dump.vocab)
+    return V.title_index(V.distinct_uri_names(dump.name_counts), dump.dictionary)
 
 
 def name_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Names carried by two or more distinct URIs, with their entry counts."""
-    occ = Dump(spark, folder).occurrences().where(F.col("name").isNotNull())
-    per_name = occ.groupBy("level", "name").agg(
-        F.count_distinct("uri").alias("uris"), F.count(F.lit(1)).alias("entries")
+    named = Dump(spark, folder).name_counts.where(F.col("name").isNotNull())
+    per_name = named.groupBy("level", "name").agg(
+        F.count(F.lit(1)).alias("uris"), F.sum("n").cast("long").alias("entries")
     )
     return per_name.where(F.col("uris") >= 2).select("level", "name", "uris", "entries")
 
 
 def uri_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Items seen under two or more spellings, with the most common one."""
-    occ = Dump(spark, folder).occurrences().where(F.col("name").isNotNull())
-    per_pair = occ.groupBy("level", "uri", "name").agg(F.count(F.lit(1)).alias("n"))
+    per_pair = Dump(spark, folder).name_counts.where(F.col("name").isNotNull())
     per_uri = per_pair.groupBy("level", "uri").agg(
         F.count(F.lit(1)).alias("names"),
         F.min_by("name", F.struct((-F.col("n")).alias("m"), F.col("name"))).alias("canonical"),
@@ -165,7 +164,7 @@ def build_lookup_dictionaries(spark: SparkSession, folder: str, out: str | None
     out = out or fresh_folder(spark, "dictionaries")
     dump = Dump(spark, folder)
     vocab = dump.dictionary
-    titles = V.title_index(V.distinct_uri_names(dump.occurrences()), vocab)
+    titles = V.title_index(V.distinct_uri_names(dump.name_counts), vocab)
     sinks.write_dictionaries(V.lookup_tables(vocab, titles), out)
     return vocab.select("level", "idx", "uri", "freq", "title")
 
