@@ -1,4 +1,4 @@
-"""A small hand-traced playlist dump and its expected vocabulary and graph."""
+"""A small hand-traced playlist dump (made up for the tests) and its expected vocabulary and graph."""
 
 from __future__ import annotations
 
