@@ -29,10 +29,12 @@ def dense_ordinal(
     ``order`` (with ``group``) must be a total order on the rows, so that the
     numbering is deterministic.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ([F.col(group).asc()] if group else []) + order
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges; merged ranges stay contiguous, so the numbering is unaffected.
+    ranged = (
+        df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ).sortWithinPartitions(*keys)
     tagged = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),

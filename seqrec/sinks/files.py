@@ -51,9 +51,8 @@ def write_edges(edges: DataFrame, folder: str, level: str, mode: str = "overwrit
     Range partitioning on ``src`` keeps a source's edges in one file and lets
     row-group statistics skip files when only some sources are read.
     """
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        edges.repartitionByRange(n, "src")
+        edges.repartitionByRange("src")
         .sortWithinPartitions("src", "dst")
         .write.mode(mode)
         .parquet(f"{folder}/level={level}")
