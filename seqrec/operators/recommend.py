@@ -21,8 +21,9 @@ list cut to ``k`` after removing the query's seeds loses nothing.
 
 Distribution: queries are independent. Neighbour lists are ranked once per
 item (a per-partition group limit caps what a hot item shuffles), fetched per
-(query, seed) with an equi-join on the seed (adaptive execution splits hot
-seeds), gathered per query, and walked in ``mapInPandas`` over Arrow batches.
+(query, seed) with an equi-join on the seed (the lists of the most popular
+items are broadcast, so hot seeds never meet in one task), gathered per query,
+and walked in ``mapInPandas`` over Arrow batches.
 Neither the graph nor the query set passes through the driver.
 """
 
@@ -36,6 +37,7 @@ from pyspark.sql import types as T
 from seqrec.functions.columns import pool_order_key
 from seqrec.operators import walk
 from seqrec.operators.graph import top_neighbours
+from seqrec.operators.joins import HOT_ITEMS, split_hot_join
 from seqrec.params import Params
 
 # The walk runs in Python workers; ship its module by value so that workers
@@ -103,7 +105,7 @@ def candidate_lists(queries: DataFrame, edges: DataFrame, params: Params, bound:
         F.array_sort(F.collect_list(F.struct("rank", "dst"))).alias("_ranked")
     )
     lists = lists.select(F.col("src").alias("seed"), F.transform("_ranked", lambda x: x["dst"]).alias("_dsts"))
-    joined = pairs.join(lists, "seed")
+    joined = split_hot_join(pairs, lists, "seed", F.col("seed") < HOT_ITEMS)
     unseen = F.filter("_dsts", lambda d: ~F.array_contains(F.col("seeds"), d))
     return joined.select("pid", "seed", F.slice(unseen, 1, params.k).alias("dsts"))
 

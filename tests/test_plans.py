@@ -51,3 +51,17 @@ def test_dense_ordinal_matches_sorted_positions(spark):
     for g in "xyz":
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         assert [got[(g, r[2])] for r in ordered] == list(range(len(ordered)))
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from seqrec.operators.joins import split_hot_join
+
+    rng = random.Random(3)
+    # Made-up rows where key 0 holds a third of all rows.
+    rows = [(0, i) for i in range(300)] + [(rng.randint(0, 40), i) for i in range(600)] + [(99, 1)]
+    left = spark.createDataFrame(rows, "k int, v int")
+    lookup = spark.createDataFrame([(k, f"u{k}") for k in range(41)], "k int, name string")
+    for how in ("inner", "left"):
+        want = sorted(left.join(lookup, "k", how).collect())
+        got = sorted(split_hot_join(left, lookup, "k", F.col("k") < 5, how).select("k", "v", "name").collect())
+        assert got == want, how
