@@ -21,7 +21,7 @@ from seqrec.operators import vocab as V
 from seqrec.operators.occurrences import entries, level_occurrences, occurrences
 from seqrec.params import LEVELS, Params
 from seqrec.plans.dump import Dump
-from seqrec.session import fresh_folder
+from seqrec.session import cut_lineage, fresh_folder
 from seqrec.sinks import files as sinks
 from seqrec.sources import files as sources
 
@@ -476,8 +476,15 @@ def recommendation_origin_summary(spark: SparkSession, folder: str) -> DataFrame
 def decode_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Recommended indices mapped back to track URIs; an unknown index is an error."""
     dump = Dump(spark, folder)
-    picks = dump.recommendations("track").select("pid", "rank", "idx")
-    return V.decode(picks, dump.vocab_for("track"), "track", uri_col="track_uri").select("pid", "rank", "track_uri")
+    vocab = dump.vocab_for("track")
+    picks = cut_lineage(dump.recommendations("track").select("pid", "rank", "idx"))
+    known = V.level_vocab(vocab, "track").select("idx")
+    first = picks.join(known, "idx", "left_anti").orderBy("pid", "rank").limit(1).collect()
+    if first:
+        raise ValueError(
+            f"unknown track index {first[0]['idx']} (query {first[0]['pid']}, rank {first[0]['rank']})"
+        )
+    return V.decode(picks, vocab, "track", uri_col="track_uri").select("pid", "rank", "track_uri")
 
 
 def export_submission(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
