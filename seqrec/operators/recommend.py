@@ -39,6 +39,7 @@ from seqrec.operators import walk
 from seqrec.operators.graph import top_neighbours
 from seqrec.operators.joins import HOT_ITEMS, split_hot_join
 from seqrec.params import Params
+from seqrec.session import cut_lineage
 
 # The walk runs in Python workers; ship its module by value so that workers
 # need no installed copy of this package.
@@ -146,7 +147,8 @@ def recommend(
     ``edges`` has ``src, dst, score`` over the same vocabulary.
     """
     pool_size = min(params.pool_size, vocab_size)
-    seeded = with_cold_start(queries, pool_size, params)
+    # Materialised once: the seed bound and the walk both read it.
+    seeded = cut_lineage(with_cold_start(queries, pool_size, params))
     bound = seed_bound(seeded, params)
     lists = candidate_lists(seeded, edges, params, bound)
     gathered = lists.groupBy("pid").agg(
