@@ -22,8 +22,9 @@ list cut to ``k`` after removing the query's seeds loses nothing.
 Distribution: queries are independent. Neighbour lists are ranked once per
 item (a per-partition group limit caps what a hot item shuffles), fetched per
 (query, seed) with an equi-join on the seed (the lists of the most popular
-items are broadcast, so hot seeds never meet in one task), gathered per query,
-and walked in ``mapInPandas`` over Arrow batches.
+items are broadcast, so hot seeds never meet in one task), clustered by query,
+and walked in ``mapInPandas`` over Arrow batches that hold one row per
+(query, seed), so memory holds one batch and one query.
 Neither the graph nor the query set passes through the driver.
 """
 
@@ -151,10 +152,17 @@ def recommend(
     seeded = cut_lineage(with_cold_start(queries, pool_size, params))
     bound = seed_bound(seeded, params)
     lists = candidate_lists(seeded, edges, params, bound)
-    gathered = lists.groupBy("pid").agg(
-        F.collect_list(F.struct("seed", "dsts")).alias("lists")
+    # One row per query (its seeds) and one per (query, seed) list, clustered
+    # by pid and sorted so a query's rows are consecutive, its seeds first.
+    heads = seeded.select(
+        "pid", "seeds", F.lit(None).cast("int").alias("seed"), F.lit(None).cast("array<int>").alias("dsts")
+    )
+    bodies = lists.select("pid", F.lit(None).cast("array<int>").alias("seeds"), "seed", "dsts")
+    work = (
+        heads.unionByName(bodies)
+        .repartition("pid")
+        .sortWithinPartitions("pid", F.col("seed").asc_nulls_first())
     )
-    work = seeded.join(gathered, "pid", "left").select("pid", "seeds", "lists")
     walker = walk.walk_batches(params.k, params.window, params.batch, pool_size, params.seed)
     return work.mapInPandas(walker, PICKS)
 

@@ -87,33 +87,33 @@ def continue_query(
 
 
 def walk_batches(k: int, window: int, batch: int, pool_size: int, salt: int):
-    """A ``mapInPandas`` function: rows ``pid, seeds, lists`` -> one row per pick."""
+    """A ``mapInPandas`` function over rows clustered and sorted by ``pid``.
+
+    Each query arrives as one row carrying its ``seeds`` (``seed`` NULL),
+    followed by one row per distinct seed with that seed's ranked list
+    (``dsts``). Rows of one query are consecutive but may span Arrow batches,
+    so the query being read is carried over to the next batch. Memory holds
+    one batch and one query.
+    """
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out: dict[str, list] = {"pid": [], "rank": [], "idx": [], "origin": [], "round": []}
-            for pid, seeds, lists in zip(frame["pid"], frame["seeds"], frame["lists"]):
-                by_seed: dict[int, list[int]] = {}
-                if lists is not None:
-                    for entry in lists:
-                        by_seed[int(entry["seed"])] = [int(x) for x in entry["dsts"]]
-                seed_list = [int(x) for x in seeds] if seeds is not None else []
-                query = int(pid)
-                picks = continue_query(
-                    seed_list,
-                    by_seed,
-                    lambda: pool_order(query, pool_size, salt),
-                    k,
-                    window,
-                    batch,
-                )
-                for rank, (idx, origin, rnd) in enumerate(picks, start=1):
-                    out["pid"].append(int(pid))
-                    out["rank"].append(rank)
-                    out["idx"].append(idx)
-                    out["origin"].append(origin)
-                    out["round"].append(rnd)
-            yield pd.DataFrame(
+        current: list = [None, [], {}]  # pid, seeds, lists of the query being read
+
+        def finish(out: dict[str, list]) -> None:
+            pid, seeds, lists = current
+            if pid is None:
+                return
+            query = int(pid)
+            picks = continue_query(seeds, lists, lambda: pool_order(query, pool_size, salt), k, window, batch)
+            for rank, (idx, origin, rnd) in enumerate(picks, start=1):
+                out["pid"].append(query)
+                out["rank"].append(rank)
+                out["idx"].append(idx)
+                out["origin"].append(origin)
+                out["round"].append(rnd)
+
+        def frame_of(out: dict[str, list]) -> pd.DataFrame:
+            return pd.DataFrame(
                 {
                     "pid": pd.Series(out["pid"], dtype="int64"),
                     "rank": pd.Series(out["rank"], dtype="int32"),
@@ -123,4 +123,19 @@ def walk_batches(k: int, window: int, batch: int, pool_size: int, salt: int):
                 }
             )
 
+        for frame in frames:
+            out: dict[str, list] = {"pid": [], "rank": [], "idx": [], "origin": [], "round": []}
+            for pid, seeds, seed, dsts in zip(frame["pid"], frame["seeds"], frame["seed"], frame["dsts"]):
+                if pid != current[0]:
+                    finish(out)
+                    current[:] = [pid, [], {}]
+                if seeds is not None:
+                    current[1] = [int(x) for x in seeds]
+                if dsts is not None and not pd.isna(seed):
+                    current[2][int(seed)] = [int(x) for x in dsts]
+            yield frame_of(out)
+        out = {"pid": [], "rank": [], "idx": [], "origin": [], "round": []}
+        finish(out)
+        yield frame_of(out)
+
     return walk
