@@ -1,14 +1,7 @@
 """Bounded-memory estimates stay within their stated error of the exact figures."""
 
-import math
-
-from pyspark.sql import functions as F
-
-from seqrec.operators import graph as G
 from seqrec.operators import sketches as K
-from seqrec.operators.occurrences import level_occurrences
 from seqrec.plans import jobs, sketches
-from seqrec.plans.dump import Dump
 
 
 def test_catalog_counts_within_two_percent(spark, sf001):
