@@ -107,17 +107,15 @@ def submission_lines(
     return head.unionByName(lines.select(F.col("ord").cast("long"), "line"))
 
 
-def write_submission(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One text file, header first, CRLF line ends.
+def write_submission(lines: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> None:
+    """Submission lines with CRLF line ends, header first, in ``ord`` order.
 
-    The sort by ``ord`` is distributed; only the final single-file write is
-    one task, as the format demands.
+    The sort by ``ord`` is distributed. With ``single_file`` (what the format
+    asks for) the sorted lines are written by one task; for very large runs
+    pass ``single_file=False`` to write range-partitioned parts in parallel,
+    whose concatenation in part order is the same file.
     """
-    (
-        lines.orderBy("ord")
-        .coalesce(1)
-        .select("line")
-        .write.mode(mode)
-        .option("lineSep", "\r\n")
-        .text(path)
-    )
+    ordered = lines.orderBy("ord")
+    if single_file:
+        ordered = ordered.coalesce(1)
+    ordered.select("line").write.mode(mode).option("lineSep", "\r\n").text(path)

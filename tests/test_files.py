@@ -36,3 +36,15 @@ def test_latest_versions_rerun_changes_nothing(spark, sf0001):
     assert rows.count() == len(first)  # the rerun appended no rows
     assert sorted(store.read().collect()) == first
     assert files_before
+
+
+def test_submission_parts_concatenate_to_the_file(spark, sf0001):
+    from seqrec.sinks.files import write_submission
+
+    lines = jobs.export_submission(spark, sf0001)
+    out = os.path.join(tempfile.mkdtemp(prefix="submission-parts-"), "file")
+    write_submission(lines, out, single_file=False)
+    data = b"".join(open(p, "rb").read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))
+    rows = data.decode("utf-8").split("\r\n")[:-1]
+    assert rows[0].startswith("team_info,")
+    assert rows[1:] == [r.line for r in lines.where("ord >= 0").orderBy("ord").collect()]
