@@ -21,8 +21,9 @@ list cut to ``k`` after removing the query's seeds loses nothing.
 
 Distribution: queries are independent. Neighbour lists are ranked once per
 item (a per-partition group limit caps what a hot item shuffles), fetched per
-(query, seed) with an equi-join on the seed (the lists of the most popular
-items are broadcast, so hot seeds never meet in one task), clustered by query,
+(query, seed) with an equi-join on the seed (lists broadcast when their
+total size is within a bound, else salted on the most popular items, so hot
+seeds never meet in one task), clustered by query,
 and walked in ``mapInPandas`` over Arrow batches that hold one row per
 (query, seed), so memory holds one batch and one query.
 Neither the graph nor the query set passes through the driver.
@@ -38,10 +39,13 @@ from pyspark.sql import types as T
 from seqrec.functions.columns import pool_order_key
 from seqrec.operators import walk
 from seqrec.operators.graph import top_neighbours
-from seqrec.operators.joins import HOT_ITEMS, split_hot_join
+from seqrec.operators.joins import HOT_ITEMS, lookup_join
 from seqrec.params import Params
 from seqrec.session import cut_lineage
 
+# Neighbour lists are broadcast while their total length stays within this many items.
+LIST_ITEMS_BROADCAST = 50_000_000
+
 # The walk runs in Python workers; ship its module by value so that workers
 # need no installed copy of this package.
 cloudpickle.register_pickle_by_value(walk)
@@ -107,7 +111,12 @@ def candidate_lists(queries: DataFrame, edges: DataFrame, params: Params, bound:
         F.array_sort(F.collect_list(F.struct("rank", "dst"))).alias("_ranked")
     )
     lists = lists.select(F.col("src").alias("seed"), F.transform("_ranked", lambda x: x["dst"]).alias("_dsts"))
-    joined = split_hot_join(pairs, lists, "seed", F.col("seed") < HOT_ITEMS)
+    # Materialised once: counted for the broadcast check, then joined.
+    lists = cut_lineage(lists)
+    # Each list holds up to `bound` items; the row bound keeps a broadcast small.
+    joined = lookup_join(
+        pairs, lists, "seed", F.col("seed") < HOT_ITEMS, max_rows=max(1, LIST_ITEMS_BROADCAST // bound)
+    )
     unseen = F.filter("_dsts", lambda d: ~F.array_contains(F.col("seeds"), d))
     return joined.select("pid", "seed", F.slice(unseen, 1, params.k).alias("dsts"))
 

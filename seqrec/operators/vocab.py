@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqrec.operators.joins import HOT_ITEMS, split_hot_join
+from seqrec.operators.joins import HOT_ITEMS, lookup_join
 from seqrec.operators.ordinal import dense_ordinal
 
 
@@ -50,10 +50,11 @@ def level_vocab(vocab: DataFrame, level: str) -> DataFrame:
 def encode(rows: DataFrame, vocab: DataFrame, level: str, uri_col: str = "uri") -> DataFrame:
     """Replace ``uri_col`` by the item's ``idx``; rows whose URI is unknown are dropped.
 
-    The most popular items are matched map-side (see :mod:`seqrec.operators.joins`).
+    A vocabulary of bounded size is broadcast; a larger one is joined with
+    the most popular items salted (see :mod:`seqrec.operators.joins`).
     """
     lookup = level_vocab(vocab, level).select(F.col("uri").alias(uri_col), "idx")
-    return split_hot_join(rows, lookup, uri_col, F.col("idx") < HOT_ITEMS).drop(uri_col)
+    return lookup_join(rows, lookup, uri_col, F.col("idx") < HOT_ITEMS).drop(uri_col)
 
 
 def decode(
@@ -61,13 +62,13 @@ def decode(
 ) -> DataFrame:
     """Replace ``idx_col`` by the item's URI; an unknown index raises an error naming it.
 
-    Picks concentrate on popular items (fills come from the most popular), so
-    those are matched map-side.
+    Picks concentrate on popular items (fills come from the most popular);
+    the lookup is broadcast or salted on them (see :mod:`seqrec.operators.joins`).
     """
     lookup = level_vocab(vocab, level).select(
         F.col("idx").alias(idx_col), F.col("uri").alias("_decoded")
     )
-    joined = split_hot_join(rows, lookup, idx_col, F.col(idx_col) < HOT_ITEMS, how="left")
+    joined = lookup_join(rows, lookup, idx_col, F.col(idx_col) < HOT_ITEMS, how="left")
     checked = F.when(
         F.col("_decoded").isNull(),
         F.raise_error(F.concat(F.lit(f"unknown {level} index: "), F.col(idx_col).cast("string"))),

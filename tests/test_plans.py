@@ -53,15 +53,38 @@ def test_dense_ordinal_matches_sorted_positions(spark):
         assert [got[(g, r[2])] for r in ordered] == list(range(len(ordered)))
 
 
-def test_split_hot_join_equals_plain_join(spark):
-    from seqrec.operators.joins import split_hot_join
+def test_lookup_join_equals_plain_join_both_ways(spark):
+    from seqrec.operators.joins import lookup_join
 
     rng = random.Random(3)
-    # Made-up rows where key 0 holds a third of all rows.
+    # Made-up rows where key 0 holds a third of all rows, plus an unknown key.
     rows = [(0, i) for i in range(300)] + [(rng.randint(0, 40), i) for i in range(600)] + [(99, 1)]
     left = spark.createDataFrame(rows, "k int, v int")
     lookup = spark.createDataFrame([(k, f"u{k}") for k in range(41)], "k int, name string")
     for how in ("inner", "left"):
         want = sorted(left.join(lookup, "k", how).collect())
-        got = sorted(split_hot_join(left, lookup, "k", F.col("k") < 5, how).select("k", "v", "name").collect())
-        assert got == want, how
+        for max_rows in (0, 1000):  # salted shuffle, then broadcast
+            joined = lookup_join(left, lookup, "k", F.col("k") < 5, how, max_rows=max_rows)
+            assert sorted(joined.select("k", "v", "name").collect()) == want, (how, max_rows)
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from seqrec.operators.joins import salted_join
+
+    left = spark.createDataFrame([(0, i) for i in range(800)] + [(1, 0)], "k int, v int")
+    lookup = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    # Keep Spark from broadcasting the tiny lookup or merging the tiny shuffle
+    # partitions, so the salted shuffle is what runs.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], "-1")
+    spark.conf.set(keys[1], "false")
+    try:
+        joined = salted_join(left, lookup, "k", F.col("k") == 0)
+        tagged = joined.withColumn("p", F.spark_partition_id())
+        per_task = tagged.groupBy("p").count().collect()
+        assert joined.count() == 801
+        assert max(r["count"] for r in per_task) < 800
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
