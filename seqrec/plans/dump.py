@@ -101,6 +101,10 @@ class Dump:
         )
         return V.popularity_index(counts)
 
+    def fit_all_levels(self) -> DataFrame:
+        """Fit one vocabulary for every level now, so later stages of any level share it."""
+        return self.vocab
+
     def vocab_for(self, level: str) -> DataFrame:
         """The vocabulary that holds ``level``, reusing whatever this run already fitted."""
         for name in ("dictionary", "vocab"):

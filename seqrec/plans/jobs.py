@@ -269,7 +269,7 @@ def graph_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def graph_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per level: edges, total score, self-edges, nodes."""
     dump = Dump(spark, folder)
-    dump.vocab  # one fit shared by the three levels
+    dump.fit_all_levels()
     parts = [
         G.graph_summary(G.cooccurrence(dump.sequences(level), dump.params.weights)).select(
             F.lit(level).alias("level"), "*"
@@ -557,7 +557,7 @@ def graph_law_check(spark: SparkSession, folder: str) -> DataFrame:
     The two agree exactly when no pair was lost or counted twice.
     """
     dump = Dump(spark, folder)
-    dump.vocab  # one fit shared by the three levels
+    dump.fit_all_levels()
     parts = []
     for level in LEVELS:
         seqs = dump.sequences(level)
