@@ -16,6 +16,7 @@ from seqrec.operators import graph as G
 from seqrec.operators import recommend as R
 from seqrec.operators import sequences as S
 from seqrec.operators import vocab as V
+from seqrec.operators.joins import HOT_ITEMS, lookup_join
 from seqrec.operators.occurrences import entry_fields, level_occurrences, occurrences
 from seqrec.params import Params
 from seqrec.session import cut_lineage
@@ -144,7 +145,7 @@ class Dump:
                 "pid", F.posexplode_outer(entry_fields("pos", f"{level}_uri")).alias("at", "e")
             ).select("pid", "at", F.col("e.pos").alias("pos"), F.col(f"e.{level}_uri").alias("uri"))
             lookup = V.level_vocab(self.vocab_for(level), level).select("uri", "idx")
-            joined = given.join(lookup, "uri", "left")
+            joined = lookup_join(given, lookup, "uri", F.col("idx") < HOT_ITEMS, how="left")
             per = joined.groupBy("pid").agg(
                 F.array_sort(
                     F.collect_list(F.when(F.col("idx").isNotNull(), F.struct("pos", "idx")))

@@ -18,6 +18,7 @@ from seqrec.operators import recommend as R
 from seqrec.operators import sequences as S
 from seqrec.operators import stats as ST
 from seqrec.operators import vocab as V
+from seqrec.operators.joins import HOT_ITEMS, lookup_join
 from seqrec.operators.occurrences import entries, level_occurrences, occurrences
 from seqrec.params import LEVELS, Params
 from seqrec.plans.dump import Dump
@@ -388,7 +389,7 @@ def holdout_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per partial playlist: hidden tracks, those in the vocabulary, those among its seeds."""
     dump = Dump(spark, folder)
     known = V.level_vocab(dump.vocab_for("track"), "track").select(
-        F.col("uri").alias("track_uri"), F.lit(True).alias("_known")
+        F.col("uri").alias("track_uri"), F.lit(True).alias("_known"), "idx"
     )
     seeds = (
         dump.challenge.select("pid", F.explode("tracks.track_uri").alias("track_uri"))
@@ -396,9 +397,9 @@ def holdout_coverage(spark: SparkSession, folder: str) -> DataFrame:
         .distinct()
         .withColumn("_seed", F.lit(True))
     )
-    hidden = dump.holdouts.select("pid", "track_uri").join(known, "track_uri", "left").join(
-        seeds, ["pid", "track_uri"], "left"
-    )
+    hidden = lookup_join(
+        dump.holdouts.select("pid", "track_uri"), known, "track_uri", F.col("idx") < HOT_ITEMS, how="left"
+    ).drop("idx").join(seeds, ["pid", "track_uri"], "left")
     per = hidden.groupBy("pid").agg(
         F.count(F.lit(1)).alias("holdouts"),
         F.count("_known").alias("known"),
