@@ -583,3 +583,26 @@ def graph_law_check(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def seed_graph_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partial playlist: distinct seeds after cold start, and how many have any out-edge.
+
+    Queries whose seeds have no edges are continued from the popularity fill
+    alone; this shows which ones and how many seeds carry the continuation.
+    """
+    dump = Dump(spark, folder)
+    size = min(dump.params.pool_size, dump.vocab_size("track"))
+    seeded = R.with_cold_start(dump.queries("track").select("pid", "seeds"), size, dump.params)
+    seeds = seeded.select("pid", F.explode(F.array_distinct("seeds")).alias("seed"))
+    sources = dump.graph("track").select(F.col("src").alias("seed")).distinct().withColumn("_linked", F.lit(1))
+    marked = seeds.join(sources, "seed", "left")
+    per = marked.groupBy("pid").agg(
+        F.count(F.lit(1)).alias("distinct_seeds"), F.count("_linked").alias("linked_seeds")
+    )
+    rows = seeded.select("pid").join(per, "pid", "left")
+    return rows.select(
+        "pid",
+        F.coalesce("distinct_seeds", F.lit(0)).cast("int").alias("distinct_seeds"),
+        F.coalesce("linked_seeds", F.lit(0)).cast("int").alias("linked_seeds"),
+    )
