@@ -82,6 +82,9 @@ def continue_query(
             visit, covers_all = list(seeds), True
         else:
             visit, covers_all = list(seeds[:window]), len(seeds) <= window
+        # A seed whose list is used up would add nothing; skipping its turn
+        # changes no state.
+        visit = [s for s in visit if cursor.get(s, 0) < len(lists.get(s, ()))]
         rnd += 1
     return picks
 
