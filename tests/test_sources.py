@@ -55,3 +55,20 @@ def test_sql_view_over_occurrences(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "pid long, uri string")
     got = sql_view(df, "occ_test", "SELECT uri, count(*) AS n FROM occ_test GROUP BY uri ORDER BY uri").collect()
     assert [(r.uri, r.n) for r in got] == [("a", 2), ("b", 1)]
+
+
+def test_graph_from_raw_documents_equals_graph_from_table(spark):
+    from seqrec.plans.dump import Dump
+    from tests.fixtures import corpus
+
+    table = corpus(spark)
+    folder = tempfile.mkdtemp(prefix="slices-")
+    by_file = {}
+    for r in table.collect():
+        tracks = [t.asDict() for t in r.tracks]
+        by_file.setdefault(r.slice_file, []).append({"pid": r.pid, "name": r.name, "tracks": tracks})
+    for name, playlists in by_file.items():
+        _write(folder, name, playlists)
+    from_docs = Dump(spark, "unused", playlists=read_slice_documents(spark, folder)).graph("track")
+    from_table = Dump(spark, "unused", playlists=table).graph("track")
+    assert sorted(from_docs.collect()) == sorted(from_table.collect())
