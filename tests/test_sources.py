@@ -72,3 +72,12 @@ def test_graph_from_raw_documents_equals_graph_from_table(spark):
     from_docs = Dump(spark, "unused", playlists=read_slice_documents(spark, folder)).graph("track")
     from_table = Dump(spark, "unused", playlists=table).graph("track")
     assert sorted(from_docs.collect()) == sorted(from_table.collect())
+
+
+def test_index_list_format_parse_round_trip(spark):
+    from seqrec.functions.columns import format_index_list
+
+    lists = [[], [0], [5, 3, 5], list(range(40)), [2147483647]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, v array<int>")
+    back = df.select("i", parse_index_list(format_index_list("v")).alias("w")).orderBy("i").collect()
+    assert [r.w for r in back] == lists
