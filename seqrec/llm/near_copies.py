@@ -49,6 +49,8 @@ SIMILARITY = 85
 #: Coordinates of a signature, and how many of them a candidate pair must share:
 #: four standard deviations below what a pair at the threshold shares on average.
 COORDINATES, MATCHES = 48, 30
+#: Hash buckets that tell common shingles from rare ones; any number gives the same links.
+BUCKETS = 1 << 18
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -144,20 +146,53 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -
         both * 100 >= (F.col("n_a") + F.col("n_b") - both) * similarity).select("a", "b")
 
 
-def between_components(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+def bucket_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall into each of BUCKETS hash buckets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy() & (BUCKETS - 1), minlength=BUCKETS)
+        met = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(met), pa.array(counts[met])], names=["bucket", "n"])
+
+    rows = sets.select("shingles").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def rarest_shingles(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """(set_id, n, shingle, left): the shingles at which a set must meet any set it is linked with.
+
+    Shingles are ordered by how full their hash bucket is, so that common ones
+    come last. ``left`` counts the shingles from this one on.
+    """
+    shared = sets.sparkSession.sparkContext.broadcast(bucket_counts(sets))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, bounds = batch.column(1).flatten().to_numpy(), batch.column(1).offsets.to_numpy().astype(np.int64)
+            bounds = bounds - bounds[0]
+            row, n = np.repeat(np.arange(len(batch)), np.diff(bounds)), np.repeat(np.diff(bounds), np.diff(bounds))
+            order = np.lexsort((hashes, shared.value[hashes & (BUCKETS - 1)], row))
+            left = bounds[1:][row] - np.arange(len(row))
+            early = left * 100 >= n * similarity
+            ids = batch.column(0).to_numpy()
+            yield pa.record_batch(
+                [pa.array(ids[row[early]]), pa.array(n[early]), pa.array(hashes[order][early]), pa.array(left[early])],
+                names=["set_id", "n", "shingle", "left"])
+
+    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, n long, shingle long, left long")
+
+
+def between_components(sets: DataFrame, labels: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of sets from different components that may reach the threshold.
 
-    ``sets`` holds set_id, component, n and shingles. Shingles are ordered by
-    rarity; a linked pair meets at a shingle early enough in both sets to leave
-    room for the overlap it needs.
+    ``labels`` (set_id, component) says which sets to search. A linked pair meets
+    at a shingle early enough in both sets to leave room for the overlap it needs.
     """
-    each = sets.select("set_id", "component", "n", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    own = Window.partitionBy("set_id")
-    rest = F.col("n") - F.count("*").over(own) + F.row_number().over(own.orderBy("sets", "shingle")) - 1
-    early = (each.join(shared, "shingle").withColumn("left", F.col("n") - rest)
-             .where(F.col("left") * 100 >= F.col("n") * similarity)
-             .select("shingle", "set_id", "component", "n", "left"))
+    early = rarest_shingles(sets, similarity).join(labels, "set_id")
     need = f"(a.n + b.n) * {similarity}"
     return early.alias("a").join(early.alias("b"), F.expr(
         "a.shingle = b.shingle AND a.component <> b.component AND (a.n < b.n OR a.n = b.n AND a.set_id < b.set_id)"
@@ -198,7 +233,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARI
         "token", "set_id", F.coalesce("component", "set_id").alias("component"))
     mixed = labelled.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_ = labelled.join(mixed, "token", "left_semi").select("set_id", "component").distinct()
-    more = confirmed(store(between_components(whole.join(open_, "set_id"), similarity), "pairs"), whole, similarity)
+    more = confirmed(store(between_components(whole, open_, similarity), "pairs"), whole, similarity)
     final = components(links.union(more))
 
     grouped = signed.join(final, F.col("set_id") == F.col("node"), "left").select(
