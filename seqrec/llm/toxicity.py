@@ -290,6 +290,18 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def harmless(docs: DataFrame, lexicon: Lexicon, below: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below a limit, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast((lexicon, Automaton(lexicon.entries)))
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(document_scores(batch.column(text), *shared.value) < below))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Toxicity of every document; one fold of five is kept out of training."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
