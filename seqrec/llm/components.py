@@ -21,7 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     only links to itself, or a null end, is left out.
     """
     spark = links.sparkSession
-    edges, before = links.select("a", "b").where("a <> b"), None
+    edges = links.select("a", "b").where("a <> b")
     while True:
         both = edges.union(edges.select("b", "a")).distinct()
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -32,8 +32,8 @@ def components(links: DataFrame) -> DataFrame:
         stored = fresh_folder(spark, "components")
         stars.write.parquet(stored)
         edges = spark.read.parquet(stored)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        # done when every node points at one centre that points nowhere
+        ends = edges.select("a").union(edges.select("b").distinct())
+        if ends.groupBy("a").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
-        before = now

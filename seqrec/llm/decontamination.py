@@ -113,7 +113,8 @@ def latent_space(items: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.
                 ], names=["bucket", "dimension", "value"])
 
     sums = items.select("text").mapInArrow(run, "bucket long, dimension long, value double").groupBy(
-        "bucket", "dimension").agg(F.sum("value").alias("value")).orderBy("bucket", "dimension").toArrow()
+        "bucket", "dimension").agg(F.sum("value").cast("float").alias("value")).orderBy("bucket", "dimension").select(
+        F.col("bucket").cast("int"), "value").toArrow()
     buckets = np.unique(sums["bucket"].to_numpy())
     term = np.full(BUCKETS, -1)
     term[buckets] = np.arange(len(buckets))

@@ -234,7 +234,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARI
     mixed = labelled.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_ = labelled.join(mixed, "token", "left_semi").select("set_id", "component").distinct()
     more = confirmed(store(between_components(whole, open_, similarity), "pairs"), whole, similarity)
-    final = components(links.union(more))
+    final = components(merged.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     grouped = signed.join(final, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))

@@ -38,7 +38,7 @@ LEAST_DOCUMENTS, LEAST_PRECISION = 3, 0.9
 #: need, or below this share of all toxic documents.
 LEAST_NEED, LEAST_SHARE = 1.0, 0.004
 #: Most labelled documents that the lexicon is learned from.
-SAMPLE_ROWS = 8_000
+SAMPLE_ROWS = 5_000
 #: What a misspelling counts of its entry's weight, and a quoted hit of an unquoted one.
 MISSPELLED, QUOTED = 0.8, 0.3
 #: Characters on each side of a hit that are searched for quotation marks.
@@ -71,7 +71,8 @@ def learn(texts: list[str], labels: np.ndarray) -> Lexicon:
     or else any word of an often copied toxic document would seem toxic.
     """
     texts = [t.lower() for t in texts]
-    found = [set(_WORD.findall(t)) for t in texts]
+    shared: dict[str, str] = {}  # one object for each word, however many documents have it
+    found = [{shared.setdefault(w, w) for w in _WORD.findall(t)} for t in texts]
     longest = [max(words, key=lambda w: (len(w), w), default="") for words in found]
     copies = Counter(longest)
     vote = np.array([1 / copies[w] for w in longest])
