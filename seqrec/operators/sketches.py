@@ -58,24 +58,11 @@ def length_quantiles(sequences: DataFrame, qs: list[float], accuracy: int) -> Da
     return est.select(F.inline(pairs)).select(F.col("q").cast("double"), F.col("length").cast("int"))
 
 
-def follower_estimates(pairs: DataFrame, rsd: float, exact_below: int) -> DataFrame:
+def follower_estimates(pairs: DataFrame, lg_k: int) -> DataFrame:
     """``idx, est_out_degree``: distinct followers per item, straight from the pairs.
 
-    Every item gets a HyperLogLog++ estimate (fixed memory per item). Spark's
-    sketch has no sparse mode, so a register collision costs a whole unit,
-    which is a large share of a small count; items estimated below
-    ``exact_below`` are therefore counted exactly. Their follower sets are
-    small by construction, and the distinct count is a partial aggregate.
+    One HyperLogLog sketch per item, of ``2 ** lg_k`` registers at most: it stays as
+    small as a list of the followers while there are few, and exact with them.
     """
-    est = pairs.groupBy("src").agg(F.approx_count_distinct("dst", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("src")
-    exact = (
-        pairs.join(small, "src", "left_semi")
-        .select("src", "dst")
-        .distinct()
-        .groupBy("src")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "src", "left").select(
-        F.col("src").alias("idx"), F.coalesce("exact", "est").cast("double").alias("est_out_degree")
-    )
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("dst", F.lit(lg_k)))
+    return pairs.groupBy(F.col("src").alias("idx")).agg(sketch.cast("double").alias("est_out_degree"))

@@ -46,22 +46,6 @@ def catalog_statistics(slices: DataFrame) -> DataFrame:
     )
 
 
-def grouped_counts(
-    df: DataFrame, fields: list[str], by: list[str], condition: str = "", distinct: bool = True
-) -> DataFrame:
-    """Filter on an optional SQL condition, project, optionally de-duplicate, count per group.
-
-    NULL group keys form their own group (unlike ``count_distinct``, which
-    skips NULLs).
-    """
-    if condition:
-        df = df.filter(condition)
-    projected = df.select(*fields, *by)
-    if distinct:
-        projected = projected.distinct()
-    return projected.groupBy(*by).count()
-
-
 def row_defects(playlists: DataFrame) -> DataFrame:
     """Per row: its file, a SHA-256 digest of the whole row and its entry-level defects.
 
@@ -89,7 +73,7 @@ def row_defects(playlists: DataFrame) -> DataFrame:
         )
 
     shared = F.aggregate(positions, start, step, lambda acc: acc["n"])
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in PLAYLIST_COLUMNS])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in PLAYLIST_COLUMNS]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
     return playlists.select(
         "slice_file",
         digest.alias("digest"),

@@ -67,9 +67,8 @@ def catalog_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def grouped_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct playlists per artist (NULL artists form one group)."""
-    rows = entries(Dump(spark, folder).slices, "artist_uri")
-    counted = ST.grouped_counts(rows, ["pid"], ["artist_uri"])
-    return counted.select("artist_uri", F.col("count").alias("playlists"))
+    holding = entries(Dump(spark, folder).slices, "artist_uri").select("pid", "artist_uri").distinct()
+    return holding.groupBy("artist_uri").agg(F.count("*").alias("playlists"))
 
 
 def validate_slices(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

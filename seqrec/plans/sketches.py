@@ -12,9 +12,8 @@ from seqrec.plans.dump import Dump
 
 # Relative standard deviation of the distinct-count sketches.
 CATALOG_RSD = 0.005
-FOLLOWER_RSD = 0.01
-# Below this estimate a follower set is counted exactly.
-EXACT_FOLLOWERS_BELOW = 2000
+# Registers of a follower sketch, as a power of two: about 0.8% standard error.
+FOLLOWER_LG_K = 14
 # Heavy hitters: tracks in at least this share of all entries.
 HEAVY_SHARE = 0.001
 QUANTILES = [0.5, 0.9, 0.99]
@@ -48,4 +47,4 @@ def approx_neighbour_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct followers per track, without building the graph."""
     dump = Dump(spark, folder)
     pairs = G.forward_pairs(dump.sequences("track"), dump.params.weights)
-    return K.follower_estimates(pairs, FOLLOWER_RSD, EXACT_FOLLOWERS_BELOW)
+    return K.follower_estimates(pairs, FOLLOWER_LG_K)

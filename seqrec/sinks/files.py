@@ -110,12 +110,10 @@ def submission_lines(
 def write_submission(lines: DataFrame, path: str, mode: str = "overwrite", single_file: bool = True) -> None:
     """Submission lines with CRLF line ends, header first, in ``ord`` order.
 
-    The sort by ``ord`` is distributed. With ``single_file`` (what the format
-    asks for) the sorted lines are written by one task; for very large runs
+    With ``single_file`` (what the format asks for) one task sorts and writes
+    the lines, so their order never depends on where they lie; for very large runs
     pass ``single_file=False`` to write range-partitioned parts in parallel,
     whose concatenation in part order is the same file.
     """
-    ordered = lines.orderBy("ord")
-    if single_file:
-        ordered = ordered.coalesce(1)
+    ordered = lines.repartition(1).sortWithinPartitions("ord") if single_file else lines.orderBy("ord")
     ordered.select("line").write.mode(mode).option("lineSep", "\r\n").text(path)

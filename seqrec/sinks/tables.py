@@ -29,7 +29,9 @@ class KeyedTable:
     def _stored(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def read(self) -> DataFrame:

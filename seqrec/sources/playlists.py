@@ -84,9 +84,10 @@ def read_slice_documents(spark: SparkSession, paths: str | list[str]) -> DataFra
     """Read raw slice documents into the playlists table's columns.
 
     Every file is one multi-line JSON object; the schema is fixed, so no file
-    is inferred. ``slice_file`` is the file's base name as stored.
+    is inferred. ``slice_file`` is the file's base name as stored. A file that is
+    not valid JSON raises an error that names it; none is left out silently.
     """
-    docs = spark.read.schema(SLICE_DOCUMENT).option("multiLine", True).json(paths)
+    docs = spark.read.schema(SLICE_DOCUMENT).option("multiLine", True).option("mode", "FAILFAST").json(paths)
     exploded = docs.select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("slice_file"),
         F.explode("playlists").alias("p"),

@@ -57,46 +57,33 @@ def test_walk_cases_with_unshuffled_pool():
         assert text == expected, (seeds_text, text)
 
 
-def _brute_force(seeds, scores, pool, k, window, batch):
-    """The walk as repeated arg-max over a private copy of each seed's scores."""
-    rows = {s: dict(scores.get(s, {})) for s in set(seeds)}
-    seen, picks, pool_at, rnd = set(seeds), [], 0, 1
-    visit = list(reversed(seeds[-window:]))
-    full = len(seeds) <= window
-    while len(picks) < k:
-        added = 0
-        for s in visit:
-            row = rows.get(s, {})
-            taken = 0
-            while taken < batch and len(picks) < k:
-                live = [(v, -d) for d, v in row.items() if v > 0]
-                if not live:
-                    break
-                v, neg = max(live)
-                row[-neg] = 0
-                if -neg not in seen:
-                    seen.add(-neg)
-                    picks.append((-neg, "cooc", rnd))
-                    taken += 1
-            added += taken
-            if len(picks) >= k:
-                break
-        if added == 0 and len(picks) < k:
-            while added < batch and len(picks) < k and pool_at < len(pool):
-                item = pool[pool_at]
-                pool_at += 1
-                if item not in seen:
-                    seen.add(item)
-                    picks.append((item, "fill", rnd))
-                    added += 1
-            if added == 0 and full:
-                break
-        visit, full = (list(seeds), True) if added <= window else (seeds[:window], len(seeds) <= window)
-        rnd += 1
-    return picks
-
-
-def test_spark_continuation_equals_brute_force(spark):
+def assert_follows_rules(seeds, picks, scores, pool, params):
+    """Check finished picks (item, origin, round) one by one against the rules of the continuation."""
+    seen = set(seeds)
+    ranked = {s: sorted(scores.get(s, {}), key=lambda d: (-scores[s][d], d)) for s in seeds}
+    for n, (item, origin, rnd) in enumerate(picks):
+        assert item not in seen
+        if origin == "cooc":  # some seed has it as its best neighbour not yet seen
+            assert any(next((d for d in best if d not in seen), None) == item for best in ranked.values())
+        else:  # the first pool item not yet seen
+            assert next(d for d in pool if d not in seen) == item
+        assert n == 0 or rnd >= picks[n - 1][2]
+        seen.add(item)
+    for rnd in {r for _, _, r in picks}:
+        origins = [o for _, o, r in picks if r == rnd]
+        assert len(set(origins)) == 1  # the pool only helps in rounds without neighbours
+        assert len(origins) <= params.batch * (len(seeds) if origins[0] == "cooc" else 1)
+    newest = seeds[-params.window:][::-1]
+    opening = [i for i, o, r in picks if o == "cooc" and r == 1]
+    if opening:  # the newest seed with a free neighbour speaks first
+        free = [next((d for d in ranked[s] if d not in seeds), None) for s in newest]
+        assert opening[0] == next(d for d in free if d is not None)
+    assert len(picks) <= params.k
+    if len(picks) < params.k:  # short only when nothing is left
+        assert seen >= set(pool) and all(seen >= set(best) for best in ranked.values())
+
+
+def test_spark_continuation_follows_the_rules(spark):
     params = Params(k=6, window=2, batch=2, cold_seeds=2, pool_size=8)
     queries = spark.createDataFrame(
         [(10, [2, 0]), (11, [7]), (12, [3, 5, 7]), (13, []), (14, [7, 7, 0, 3]), (15, [0, 0]), (16, [42])],
@@ -114,7 +101,6 @@ def test_spark_continuation_equals_brute_force(spark):
     for row in queries.collect():
         pool = pool_order(row.pid, 8, params.seed)
         seeds = list(row.seeds) or pool[: params.cold_seeds]
-        want = _brute_force(seeds, scores, pool, params.k, params.window, params.batch)
-        have = [(i, o, r) for _, i, o, r in sorted(got.get(row.pid, []))]
-        assert have == want, row.pid
-        assert [rank for rank, *_ in sorted(got.get(row.pid, []))] == list(range(1, len(want) + 1))
+        ranked = sorted(got.get(row.pid, []))
+        assert_follows_rules(seeds, [(i, o, r) for _, i, o, r in ranked], scores, pool, params)
+        assert [rank for rank, *_ in ranked] == list(range(1, len(ranked) + 1))

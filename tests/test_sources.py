@@ -81,3 +81,24 @@ def test_index_list_format_parse_round_trip(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, v array<int>")
     back = df.select("i", parse_index_list(format_index_list("v")).alias("w")).orderBy("i").collect()
     assert [r.w for r in back] == lists
+
+
+def test_truncated_slice_document_raises(spark, tmp_path):
+    """The second document is cut short on purpose."""
+    import pytest
+    from seqrec.sources.playlists import read_slice_documents
+
+    (tmp_path / "slice.0-0.json").write_text('{"playlists": [{"pid": 0, "tracks": []}]}')
+    assert read_slice_documents(spark, str(tmp_path)).count() == 1
+    (tmp_path / "slice.1-1.json").write_text('{"playlists": [{"pid": 1, "tra')
+    with pytest.raises(Exception, match="slice.1-1.json|MALFORMED|FAILED_READ_FILE"):
+        read_slice_documents(spark, str(tmp_path)).collect()
+
+
+def test_rows_a_few_microseconds_apart_are_no_repeats(spark):
+    from seqrec.operators.stats import row_defects
+    from seqrec.sources.playlists import PLAYLISTS
+
+    rows = spark.createDataFrame([], PLAYLISTS).union(spark.sql(
+        "SELECT 1L, 'slice.json', 'n', false, timestamp_micros(1500000000000000 + 100 * id), 0L, null, array() FROM range(2)"))
+    assert row_defects(rows).select("digest").distinct().count() == 2
