@@ -51,6 +51,8 @@ SIMILARITY = 85
 COORDINATES, MATCHES = 48, 30
 #: Hash buckets that tell common shingles from rare ones; any number gives the same links.
 BUCKETS = 1 << 18
+#: Bits that tell which documents' full sets are wanted (8 MB, whatever the input); any number gives the same links.
+BITS = 1 << 26
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -120,21 +122,42 @@ def postings(sets: DataFrame) -> DataFrame:
             .select("token", "set_id", "typical"))
 
 
+def maybe_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose doc_id is in ``wanted``, and a few others.
+
+    Each wanted doc_id sets one of BITS bits, which go to every task as at most
+    BITS / 32768 bitmaps of 4 KB. So the other texts need not be shuffled.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    bitmaps = (wanted.select(bit.alias("bit")).selectExpr("bit div 32768 AS part", "bit % 32768 AS place")
+               .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")))
+    octet = "CAST(conv(hex(substring(bits, CAST(bit % 32768 div 8 AS INT) + 1, 1)), 16, 10) AS INT)"
+    return (texts.withColumn("bit", bit).join(F.broadcast(bitmaps), F.expr("bit div 32768 = part"))
+            .where(f"shiftright({octet}, CAST(bit % 8 AS INT)) & 1 = 1").select(texts.columns))
+
+
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """(set_id, n, shingles) of the sets in ``wanted`` (doc_id, set_id), from one document each."""
+    """(set_id, n, shingles) of the sets in ``wanted`` (doc_id, set_id), from one document each.
+
+    Where a doc_id repeats, a set may come once from each task that reads it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, bounds, hashes in shingles(batch.column(1), size):
                 found = _set_ids(bounds, hashes)
                 column = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-                same = pa.array(found == ids[first:first + len(found)])  # a doc_id may repeat with another text
+                new = np.zeros(len(found), bool)
+                for i in np.flatnonzero(found == ids[first:first + len(found)]):  # a doc_id may repeat with another text
+                    new[i] = found[i] not in seen
+                    seen.add(found[i])
                 yield pa.record_batch(
-                    [pa.array(found), pa.array(np.diff(bounds)), column], names=["set_id", "n", "shingles"]).filter(same)
+                    [pa.array(found), pa.array(np.diff(bounds)), column], names=["set_id", "n", "shingles"]).filter(pa.array(new))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-    return texts.select("set_id", "text").mapInArrow(run, "set_id long, n long, shingles array<long>").dropDuplicates(["set_id"])
+    texts = maybe_wanted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), wanted)
+    return texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(run, "set_id long, n long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -143,7 +166,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -
     right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
     both = F.size(F.array_intersect("s_a", "s_b"))
     return pairs.join(left, "a").join(right, "b").where(
-        both * 100 >= (F.col("n_a") + F.col("n_b") - both) * similarity).select("a", "b")
+        both * 100 >= (F.col("n_a") + F.col("n_b") - both) * similarity).select("a", "b").distinct()
 
 
 def bucket_counts(sets: DataFrame) -> np.ndarray:
