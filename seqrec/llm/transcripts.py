@@ -40,6 +40,8 @@ LENGTHS = 16
 _NAMES = "|".join(name for names in MARKERS.values() for name in names)
 _MARKER = rf"(?i)^\s*[\[<*#]*\s*({_NAMES})\s*[\]>*]*\s*:\s*[*]*\s*"
 _KEY = ["conv_id", "block"]
+#: What the model sees of an utterance, as one number.
+_CODE = f"CAST(((marked + 1) * {LENGTHS} + size) * 2 + asks AS INT)"
 
 
 def _role_number(name: Column) -> Column:
@@ -85,12 +87,10 @@ def count_model(spoken: DataFrame) -> dict[str, np.ndarray]:
     return {k: np.log(v / v.sum(axis=-1, keepdims=True)) for k, v in logs.items()}
 
 
-def emissions(rows: pd.DataFrame, model: dict[str, np.ndarray]) -> np.ndarray:
-    """Log-probability of each utterance under each role."""
-    out = model["size"][:, rows["size"]].T + model["asks"][:, rows["asks"]].T
-    marked = rows["marked"].to_numpy()
-    out[marked >= 0] += model["marked"][:, marked[marked >= 0]].T
-    return out
+def emissions(model: dict[str, np.ndarray]) -> np.ndarray:
+    """Log-probability of each utterance code under each role; see ``_CODE``."""
+    marked = np.vstack([np.zeros(3), model["marked"].T])  # no marker tells nothing
+    return (marked[:, None, None] + model["size"].T[None, :, None] + model["asks"].T[None, None]).reshape(-1, 3)
 
 
 def between(emitted: np.ndarray, follow: np.ndarray) -> np.ndarray:
@@ -136,30 +136,34 @@ def recover_roles(rows: DataFrame) -> DataFrame:
     """(conv_id, turn, part, role, text): every utterance with its recovered role."""
     spoken = utterances(rows)
     model = count_model(spoken)
-    order = ["turn", "tie", "part"]
-
-    def reduce(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(order, na_position="first")
-        scores = between(emissions(block, model), model["follow"]).ravel()
-        return pd.DataFrame({"conv_id": [block["conv_id"].iloc[0]], "block": [block["block"].iloc[0]], "scores": [scores]})
-
-    def join(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values("block")
-        found = ends(np.stack(blocks["scores"].to_list()).reshape(-1, 3, 3), model)
-        return pd.DataFrame({"conv_id": blocks["conv_id"], "block": blocks["block"], "first": found[:, 0], "last": found[:, 1]})
-
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(order, na_position="first")
-        found = path(emissions(block, model), model["follow"], block["first"].iloc[0], block["last"].iloc[0])
-        return block[["conv_id", "turn", "part"]].assign(role=np.array(ROLES)[found], text=block["text"])
-
-    key = rows.schema["conv_id"].dataType.simpleString()
-    light = spoken.drop("text")
-    scores = light.groupBy(*_KEY).applyInPandas(reduce, f"conv_id {key}, block long, scores array<double>")
-    borders = scores.groupBy("conv_id").applyInPandas(join, f"conv_id {key}, block long, first int, last int")
-    borders = borders.select(F.col("conv_id").alias("c"), F.col("block").alias("b"), "first", "last")
-    whole = spoken.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b"))).drop("c", "b")
-    return whole.groupBy(*_KEY).applyInPandas(solve, f"conv_id {key}, turn long, part int, role string, text string")
+    emitted, follow = emissions(model), model["follow"]
+
+    @F.pandas_udf("array<double>")
+    def block_scores(codes: pd.Series) -> pd.Series:
+        return codes.map(lambda c: between(emitted[c], follow).ravel())
+
+    @F.pandas_udf("array<int>")
+    def block_ends(scores: pd.Series) -> pd.Series:
+        return scores.map(lambda x: ends(np.reshape(x, (-1, 3, 3)), model) @ np.array([3, 1]))
+
+    @F.pandas_udf("array<int>")
+    def block_roles(codes: pd.Series, border: pd.Series) -> pd.Series:
+        return pd.Series([path(emitted[c], follow, b // 3, b % 3) for c, b in zip(codes, border)])
+
+    def in_order(*columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct("turn", "tie", "part", *columns)))
+
+    spoken = spoken.withColumn("code", F.expr(_CODE))
+    scores = spoken.groupBy(*_KEY).agg(in_order("code").alias("said")).select(*_KEY, block_scores("said.code").alias("scores"))
+    borders = (scores.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "scores"))).alias("blocks"))
+               .select("conv_id", "blocks.block", block_ends(F.flatten("blocks.scores")).alias("border"))
+               .select(F.col("conv_id").alias("c"), F.inline(F.arrays_zip("block", "border")).alias("b", "border")))
+    whole = spoken.groupBy(*_KEY).agg(in_order("code", "text").alias("said"))
+    whole = whole.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")))
+    solved = whole.select("conv_id", "said", block_roles("said.code", "border").alias("roles"))
+    name = F.element_at(F.array(*map(F.lit, ROLES)), F.col("x.role") + 1)
+    return (solved.select("conv_id", F.explode(F.arrays_zip("said", F.col("roles").alias("role"))).alias("x"))
+            .select("conv_id", "x.said.turn", "x.said.part", name.alias("role"), "x.said.text"))
 
 
 def render(role: Column, text: Column) -> Column:
