@@ -46,9 +46,8 @@ from seqrec.session import fresh_folder
 SHINGLE = 3
 #: Least overlap of two linked sets, in percent of their union.
 SIMILARITY = 85
-#: Coordinates of a signature, and how many of them a candidate pair must share:
-#: four standard deviations below what a pair at the threshold shares on average.
-COORDINATES, MATCHES = 48, 30
+#: Coordinates of a signature.
+COORDINATES = 48
 #: Hash buckets that tell common shingles from rare ones; any number gives the same links.
 BUCKETS = 1 << 18
 #: Bits that tell which documents' full sets are wanted (8 MB, whatever the input); any number gives the same links.
@@ -57,6 +56,15 @@ BITS = 1 << 26
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def least_matches(similarity: int) -> int:
+    """Coordinates that a candidate pair must share.
+
+    Four standard deviations below what a pair at the threshold shares on average.
+    """
+    share = similarity / 100
+    return int(COORDINATES * share - 4 * (COORDINATES * share * (1 - share)) ** 0.5)
+
+
 def shingles(column: pa.Array, size: int = SHINGLE) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of rows: the first row, each row's bounds, and the hashes of its distinct shingles."""
     for block in words.blocks(column, lower=True):
@@ -104,7 +112,7 @@ def signatures(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
         run, "doc_id long, n_shingles long, set_id long, signature array<int>")
 
 
-def postings(sets: DataFrame) -> DataFrame:
+def postings(sets: DataFrame, matches: int) -> DataFrame:
     """(token, set_id, typical): each set under the rarest coordinate-value pairs it shares.
 
     ``typical`` is larger the more sets share the coordinates of this one.
@@ -118,7 +126,7 @@ def postings(sets: DataFrame) -> DataFrame:
             .withColumn("rank", F.row_number().over(own.orderBy("sets", "token")))
             .withColumn("typical", F.sum("sets").over(own))
             .withColumn("unshared", F.lit(COORDINATES) - F.count("*").over(own))
-            .where(F.col("rank") + F.col("unshared") <= COORDINATES - MATCHES + 1)
+            .where(F.col("rank") + F.col("unshared") <= COORDINATES - matches + 1)
             .select("token", "set_id", "typical"))
 
 
@@ -226,7 +234,7 @@ def between_components(sets: DataFrame, labels: DataFrame, similarity: int = SIM
 
 def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and kept, true for one document of each component."""
-    spark = docs.sparkSession
+    spark, matches = docs.sparkSession, least_matches(similarity)
 
     def store(df: DataFrame, name: str) -> DataFrame:
         folder = fresh_folder(spark, name)
@@ -235,7 +243,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARI
 
     signed = store(signatures(docs, size), "signatures")
     sets = signed.where("n_shingles > 0").select("set_id", "signature").distinct()
-    posts = store(postings(sets), "postings")
+    posts = store(postings(sets, matches), "postings")
 
     # round 1: each node with the most typical node of its lists
     centre = posts.groupBy("token").agg(F.max_by("set_id", F.struct("typical", "set_id")).alias("b"), F.count("*").alias("n"))
@@ -244,7 +252,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARI
     equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
     likely = (pairs.join(known.select(F.col("set_id").alias("a"), F.col("signature").alias("x")), "a")
               .join(known.select(F.col("set_id").alias("b"), F.col("signature").alias("y")), "b")
-              .where(equal >= MATCHES).select("a", "b"))
+              .where(equal >= matches).select("a", "b"))
     met = posts.join(centre.where("n > 1").select("token"), "token", "left_semi").select("set_id").distinct()
     wanted = store(signed.join(met, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "wanted")
     whole = store(full_sets(docs, wanted, size), "sets")

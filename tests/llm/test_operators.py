@@ -50,7 +50,8 @@ def test_components_join_chains_and_stars(spark):
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("size, similarity", [(3, 85), (5, 80)])
+def test_near_copies_equal_brute_force(spark, size, similarity):
     texts = list(ODD)
     for seed in range(12):
         base = prose(seed, 60 + 7 * seed).split()
@@ -62,13 +63,13 @@ def test_near_copies_equal_brute_force(spark):
     sets = []
     for text in texts:
         w = [x.lower() for x in words_of(text)]
-        sets.append({tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set())
+        sets.append({tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set())
     least = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
             low, high = sorted((least[a], least[b]))
             least = [low if x == high else x for x in least]
-    found = {r.doc_id: r for r in near_copies.near_copies(table(spark, texts)).collect()}
+    found = {r.doc_id: r for r in near_copies.near_copies(table(spark, texts), size, similarity).collect()}
     assert [found[i].component_id for i in range(len(texts))] == least
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
