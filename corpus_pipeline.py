@@ -30,8 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, and all others."""
-    copies = near_copies.near_copies(docs).where("NOT kept").select("doc_id").distinct()
+    """One document of each group of near copies, by shingles of five words, and all others."""
+    copies = near_copies.near_copies(docs, size=5, similarity=80).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
