@@ -12,9 +12,10 @@ of them with each other would take the square of their number. So links are
 found in two rounds:
 
 1. Every node is compared with one node of each of its lists, the most typical
-   one. Collisions of the two signatures are counted, pairs above the match
-   threshold are confirmed on the full sets, and confirmed links are merged into
-   components. This settles nearly all of a group of copies.
+   one. Collisions of the two signatures are counted. Of a node's pairs above the
+   match threshold, the one with the most typical node is confirmed on the full
+   sets, and confirmed links are merged into components. This settles nearly all
+   of a group of copies.
 2. Lists that still hold several components are searched for links between them.
    Their nodes are joined on their rarest shingles under the size and position
    bounds of the threshold, which no linked pair can miss.
@@ -130,18 +131,18 @@ def postings(sets: DataFrame, matches: int) -> DataFrame:
             .select("token", "set_id", "typical"))
 
 
-def maybe_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose doc_id is in ``wanted``, and a few others.
+def maybe_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, and a few others.
 
-    Each wanted doc_id sets one of BITS bits, which go to every task as at most
-    BITS / 32768 bitmaps of 4 KB. So the other texts need not be shuffled.
+    Each wanted key sets one of BITS bits, which go to every task as at most
+    BITS / 32768 bitmaps of 4 KB. So the other rows need not be shuffled.
     """
-    bit = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
+    bit = F.pmod(F.xxhash64(key), F.lit(BITS))
     bitmaps = (wanted.select(bit.alias("bit")).selectExpr("bit div 32768 AS part", "bit % 32768 AS place")
                .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")))
     octet = "CAST(conv(hex(substring(bits, CAST(bit % 32768 div 8 AS INT) + 1, 1)), 16, 10) AS INT)"
-    return (texts.withColumn("bit", bit).join(F.broadcast(bitmaps), F.expr("bit div 32768 = part"))
-            .where(f"shiftright({octet}, CAST(bit % 8 AS INT)) & 1 = 1").select(texts.columns))
+    return (rows.withColumn("bit", bit).join(F.broadcast(bitmaps), F.expr("bit div 32768 = part"))
+            .where(f"shiftright({octet}, CAST(bit % 8 AS INT)) & 1 = 1").select(rows.columns))
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> DataFrame:
@@ -164,14 +165,14 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> DataFr
                 yield pa.record_batch(
                     [pa.array(found), pa.array(np.diff(bounds)), column], names=["set_id", "n", "shingles"]).filter(pa.array(new))
 
-    texts = maybe_wanted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), wanted)
+    texts = maybe_wanted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), wanted, "doc_id")
     return texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(run, "set_id long, n long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The pairs (a, b) whose full sets overlap enough."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b"))
+    left = maybe_wanted(sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a")), pairs, "a")
+    right = maybe_wanted(sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("s_b")), pairs, "b")
     both = F.size(F.array_intersect("s_a", "s_b"))
     return pairs.join(left, "a").join(right, "b").where(
         both * 100 >= (F.col("n_a") + F.col("n_b") - both) * similarity).select("a", "b").distinct()
@@ -246,17 +247,21 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARI
     posts = store(postings(sets, matches), "postings")
 
     # round 1: each node with the most typical node of its lists
-    centre = posts.groupBy("token").agg(F.max_by("set_id", F.struct("typical", "set_id")).alias("b"), F.count("*").alias("n"))
-    pairs = store(posts.join(centre.where("n > 1"), "token").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct(), "pairs")
+    centre = posts.groupBy("token").agg(
+        F.max(F.struct("typical", "set_id")).alias("top"), F.count("*").alias("n")).select("token", "n", "top.*")
+    pairs = store(posts.select("token", F.col("set_id").alias("a")).join(centre.where("n > 1"), "token").select(
+        "a", F.col("set_id").alias("b"), "typical").where("a <> b").distinct(), "pairs")
     known = sets.join(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "set_id", "left_semi")
     equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
+    near = F.col("equal") * 100 >= COORDINATES * similarity
     likely = (pairs.join(known.select(F.col("set_id").alias("a"), F.col("signature").alias("x")), "a")
               .join(known.select(F.col("set_id").alias("b"), F.col("signature").alias("y")), "b")
-              .where(equal >= matches).select("a", "b"))
+              .withColumn("equal", equal).where(F.col("equal") >= matches)
+              .groupBy("a").agg(F.max_by("b", F.struct(near, "typical", "b")).alias("b")))
     met = posts.join(centre.where("n > 1").select("token"), "token", "left_semi").select("set_id").distinct()
     wanted = store(signed.join(met, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "wanted")
     whole = store(full_sets(docs, wanted, size), "sets")
-    links = store(confirmed(likely, whole, similarity), "links")
+    links = store(confirmed(store(likely, "likely"), whole, similarity), "links")
     merged = components(links)
 
     # round 2: links between the components that still share a list
