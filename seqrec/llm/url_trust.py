@@ -2,10 +2,12 @@
 
 Rules name a host and the beginning of a path. They decide every page they fit.
 For the rest, hosts are joined by edges: links from one host's pages to another
-host, and the tie between a host and its parent domain. Personalised PageRank
-starts at hosts with allowed pages and follows the edges; distrust starts at
-hosts with blocked pages and follows them backwards, to those who link there. A
-host whose distrust exceeds its trust and a threshold is blocked.
+host, and the tie between a host and its parent domain. A host's distrust is its
+personalised PageRank of blocked pages: the chance that a walk which starts there
+and follows the links ends on one. Its trust is the chance that a walk against the
+links ends on an allowed page. Both are shares of one walk, so they compare with
+each other and with a fixed threshold, however many hosts link to the same place. A
+host whose distrust exceeds its trust and reaches the threshold is blocked.
 
 Edges are added up per pair of hosts before any round, so a host with a third of
 all pages is one row here. Every few rounds the ranks are written to the shared
@@ -46,13 +48,14 @@ RULES = (
     Rule("org", "/fr/", "allow"),
 )
 
-#: Share of a host's rank that it passes on in each round, and the number of rounds.
+#: Chance that a walk goes on from a page without a rule, and the number of its steps.
 DAMPING, ROUNDS = 0.85, 12
 #: Rounds between two writes of the ranks.
 ROUNDS_PER_WRITE = 4
 #: A host is blocked from this distrust on, if it exceeds the host's trust. A host of
-#: nothing but blocked pages, without edges, has distrust 1.
-LEAST_DISTRUST = 0.5
+#: nothing but blocked pages has distrust 1, one that links only there ``DAMPING``, and
+#: one with every other link there half of that. The margin is for rounding.
+LEAST_DISTRUST = DAMPING / 2 - 1e-9
 
 _URL = "(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?https?://([^/?#"'\s>]+)"""
@@ -91,9 +94,10 @@ def host_edges(pages: DataFrame) -> DataFrame:
 
 
 def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, trust, distrust) after personalised PageRank from ``seeds`` (host, trust, distrust).
+    """(host, trust, distrust) by personalised PageRank of ``seeds`` (host, trust, distrust).
 
-    A host without edges on the way out keeps what it has.
+    The seeds are shares of the host's pages. A walk stays at a host if it meets a
+    page with a rule there, or else with chance 1 - ``DAMPING``, or if no edge leads on.
     """
     spark = edges.sparkSession
 
@@ -102,24 +106,25 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         df.write.parquet(folder)
         return spark.read.parquet(folder)
 
+    # ranks move against the walk: from where it leads to the host where it starts
     forward = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "weight")
     backward = edges.select(F.lit("distrust"), "target", "source", "weight")
     ways = forward.union(backward)
-    out = ways.groupBy("kind", "from").agg(F.sum("weight").alias("all"))
-    ways = stored(ways.join(out, ["kind", "from"]).select("kind", "from", "to", (F.col("weight") / F.col("all")).alias("share")))
+    steps = ways.groupBy("kind", "to").agg(F.sum("weight").alias("all"))
+    ways = stored(ways.join(steps, ["kind", "to"]).select("kind", "from", "to", (F.col("weight") / F.col("all")).alias("share")))
     hosts = seeds.select("host").union(edges.select("source")).union(edges.select("target")).distinct()
-    start = hosts.join(seeds, "host", "left").select("host", F.explode(F.create_map(
-        F.lit("trust"), F.coalesce("trust", F.lit(0.0)), F.lit("distrust"), F.coalesce("distrust", F.lit(0.0)),
-    )).alias("kind", "seed"))
-    ends = ways.select("kind", F.col("from").alias("host"), F.lit(True).alias("passes")).distinct()
-    start = stored(start.join(ends, ["kind", "host"], "left"))
+    trust, distrust = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
+    start = hosts.join(seeds, "host", "left").select(
+        "host", (DAMPING * (1 - trust - distrust)).alias("onward"),
+        F.explode(F.create_map(F.lit("trust"), trust, F.lit("distrust"), distrust)).alias("kind", "seed"))
+    leads = ways.select("kind", F.col("to").alias("host"), F.lit(True).alias("leads")).distinct()
+    start = stored(start.join(leads, ["kind", "host"], "left").select(
+        "kind", "host", "seed", F.when(F.col("leads"), F.col("onward")).otherwise(0.0).alias("onward")))
     ranks = start.select("kind", "host", F.col("seed").alias("rank"))
     for n in range(1, ROUNDS + 1):
         moved = ways.join(ranks.withColumnRenamed("host", "from"), ["kind", "from"]).groupBy(
             "kind", F.col("to").alias("host")).agg(F.sum(F.col("share") * F.col("rank")).alias("moved"))
-        # the seed comes back each round; without a way out it stays as it is
-        rank = (1 - DAMPING) * F.col("seed") + DAMPING * (
-            F.coalesce("moved", F.lit(0.0)) + F.when(F.col("passes").isNull(), F.col("seed")).otherwise(0.0))
+        rank = (1 - F.col("onward")) * F.col("seed") + F.col("onward") * F.coalesce("moved", F.lit(0.0))
         ranks = start.join(moved, ["kind", "host"], "left").select("kind", "host", rank.alias("rank"))
         if n % ROUNDS_PER_WRITE == 0:
             ranks = stored(ranks)

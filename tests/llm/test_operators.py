@@ -238,6 +238,21 @@ def test_urls_follow_the_longest_rule_and_the_links(spark):
     assert found[2] == found[3] == ("", "", None, "allow")
     assert found[4][2:] == ("net/", "block") and found[6][2:] == ("org/fr/", "allow")
     assert found[7][2:] == (None, "allow") and found[8] == ("example.net", "", None, found[8][3])
+    assert found[5][2:] == (None, "block")
+
+
+def test_hosts_that_link_to_blocked_hosts_are_blocked(spark):
+    def links(*hosts):
+        return " ".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+
+    pages = [(0, "http://spam.net/", links("calm.test")), (1, "http://good.org/fr/", links("calm.test", "praised.test"))]
+    pages += [(10 + i, f"http://fan{i}.test/", links("spam.net")) for i in range(20)]  # many share one target
+    pages += [(40, "http://second.test/", links("fan3.test")), (41, "http://www.half.test/", links("spam.net")),
+              (42, "http://calm.test/", ""), (43, "http://praised.test/", links("spam.net", "good.org")),
+              (44, "http://mostly.test/", links("spam.net", "calm.test", "good.org", "praised.test"))]
+    found = {r.page_id: r.verdict for r in url_trust.judge(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert {i for i, verdict in found.items() if verdict == "block"} == {0, *range(10, 30), 40, 41}
 
 
 def test_roles_recovered_without_names(spark):
