@@ -47,8 +47,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The index of the token files written for the mixed corpus."""
-    return token_files.token_file_index(spark, docs)
+    """The index of the token files written for the mixed corpus, in the order in which its files hold it."""
+    placed = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place"))
+    return token_files.token_file_index(spark, placed, order=("file", "place"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

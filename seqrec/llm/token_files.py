@@ -1,4 +1,4 @@
-"""Token ids in Parquet: encode documents, write them in document order, read any part back.
+"""Token ids in Parquet: encode documents, write them in a given order, read any part back.
 
 Each document is one row: its id, how many ids it has, and the ids themselves as
 a list column. The few distinct ids of a vocabulary suit dictionary pages (about
@@ -188,9 +188,12 @@ def _encoder(path: str) -> PieceEncoder:
     return _encoders[path]
 
 
-def write_token_files(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = END_ID) -> None:
-    """Encode ``docs`` and write them to ``out`` in ascending doc_id order, replacing what is there."""
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+def write_token_files(docs: DataFrame, out: str, tokenizer_path: str, end_id: int = END_ID,
+                      order: tuple[str, ...] = ("doc_id",)) -> None:
+    """Encode ``docs`` and write them to ``out`` in ascending order of some columns, replacing what is there."""
+    keys = [f"_order{n}" for n in range(len(order))]
+    ordered = docs.select("doc_id", "text", *(F.col(c).alias(k) for c, k in zip(order, keys)))
+    ordered = ordered.repartitionByRange(*keys).sortWithinPartitions(*keys)
     encode_documents(ordered, tokenizer_path, end_id).write.mode("overwrite").options(**LAYOUT).parquet(out)
 
 
@@ -230,11 +233,11 @@ def checksums(spark: SparkSession, out: str) -> DataFrame:
 
 
 def token_file_index(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None,
-                     out: str | None = None) -> DataFrame:
-    """Write ``docs`` as token files and return what the files hold, per document."""
+                     out: str | None = None, order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Write ``docs`` as token files in ``order`` and return what the files hold, per document."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     out = out or fresh_folder(spark, "token-files")
-    write_token_files(docs, out, path)
+    write_token_files(docs, out, path, order=order)
     return checksums(spark, out)
 
 

@@ -300,3 +300,13 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
         kept.append({r.doc_id for r in docs.collect()})
     assert kept == [set(range(33)), set(range(30)) | {32}, set(range(30))]
 
+
+def test_token_files_keep_the_training_order(spark, tmp_path):
+    docs = table(spark, [prose(i, 20 + i) for i in range(60)]).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 3))
+    docs.write.parquet(f"{tmp_path}/documents")
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{tmp_path}/documents"), "")
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    stored = spark.read.parquet(f"{tmp_path}/mixed")
+    order = [r.doc_id for r in stored.orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+    index = corpus_pipeline.write_tokens(spark, stored, "").orderBy("start").collect()
+    assert [r.doc_id for r in index] == order != sorted(order)
