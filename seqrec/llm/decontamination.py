@@ -1,7 +1,8 @@
 """Find documents that contain benchmark passages, reworded ones included.
 
 Passages are compared in a latent semantic space. Document frequencies of all words
-are counted on the whole corpus and give TF-IDF weights; a randomised singular
+are counted on the whole corpus, without the benchmark's own passages, so that a
+widely copied one keeps its weight, and give TF-IDF weights; a randomised singular
 value decomposition of the benchmark's passages gives the space: each task
 multiplies its passages with a random matrix, the products are summed per word, and
 one small orthogonalisation remains. Every document is then read as overlapping
@@ -41,8 +42,10 @@ PART_ITEMS, RANK = 200, 256
 STRIPE = 16
 #: Least cosine of a candidate, and least share of an item's words in common order.
 LEAST_COSINE, LEAST_OVERLAP = 0.3, 0.6
-#: Words in more than this share of all documents have no weight.
-COMMON = 0.05
+#: Words in more than this share of all documents keep only this much of their weight.
+COMMON, FAINT = 0.05, 0.3
+#: Slots of the table that tells which three words in a row stand in the benchmark.
+TRIPLES = 1 << 24
 #: Rarest words that stand for an answer, and the share of them that must be there.
 ANSWER_WORDS, LEAST_ANSWER = 5, 0.4
 
@@ -70,14 +73,41 @@ def bucket_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each bucket over all documents; 0 for common words."""
+def triples(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where three words of one row begin, and the slot of each such triple."""
+    begin = np.flatnonzero(row[:-2] == row[2:])
+    mixed = (hashes[begin] * np.uint64(0x9E3779B97F4A7C15) ^ hashes[begin + 1]) * np.uint64(0xC2B2AE3D27D4EB4F) ^ hashes[begin + 2]
+    return begin, (mixed * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64)
+
+
+def benchmark_triples(items: DataFrame) -> np.ndarray:
+    """For each slot, whether a triple of the benchmark falls there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, hashes, row in plain_words(batch.column(0)):
+                yield pa.record_batch([pa.array(np.unique(triples(hashes, row)[1]))], names=["slot"])
+
+    known = np.zeros(TRIPLES, bool)
+    known[items.select("text").mapInArrow(run, "slot long").distinct().toArrow()["slot"].to_numpy()] = True
+    return known
+
+
+def word_weights(docs: DataFrame, items: DataFrame) -> np.ndarray:
+    """Inverse document frequency of each bucket over all documents, outside the passages of ``items``."""
+    shared = docs.sparkSession.sparkContext.broadcast(benchmark_triples(items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
             for block, hashes, row in plain_words(batch.column(0)):
-                counts[:BUCKETS] += np.bincount(pd.unique(row * BUCKETS + bucket_of(hashes)) % BUCKETS, minlength=BUCKETS)
+                begin, slot = triples(hashes, row)
+                begin = begin[shared.value[slot]]
+                own = np.ones(len(hashes), bool)
+                for n in range(3):
+                    own[begin + n] = False
+                met = pd.unique((row * BUCKETS + bucket_of(hashes))[own])
+                counts[:BUCKETS] += np.bincount(met % BUCKETS, minlength=BUCKETS)
                 counts[BUCKETS] += block.rows
         met = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(met), pa.array(counts[met])], names=["bucket", "n"])
@@ -86,7 +116,8 @@ def word_weights(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(BUCKETS + 1)
     counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     n = max(counts[BUCKETS], 1)
-    return np.where(counts[:BUCKETS] > max(COMMON * n, 20), 0.0, np.log((n + 1) / (counts[:BUCKETS] + 1)) + 0.1).astype(np.float32)
+    rarity = np.log((n + 1) / (counts[:BUCKETS] + 1)) + 0.1
+    return np.where(counts[:BUCKETS] > max(COMMON * n, 20), FAINT * rarity, rarity).astype(np.float32)
 
 
 def latent_space(items: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,8 +247,8 @@ def search(docs: DataFrame, part: Part, weights: np.ndarray) -> DataFrame:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, overlap) of documents that contain a benchmark item: the item they cover most."""
-    weights = word_weights(docs)
     items = benchmark.where(F.col("text").isNotNull())
+    weights = word_weights(docs, items)
     parts = max(1, -(-items.count() // PART_ITEMS))
     ranked = items.withColumn("_part", F.ntile(parts).over(Window.orderBy("item_id", "text"))) if parts > 1 else items.withColumn("_part", F.lit(1))
     found = None

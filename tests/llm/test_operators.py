@@ -152,6 +152,14 @@ def test_leaks_found_reworded_but_not_in_clean_text(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_a_leak_in_a_third_of_all_documents_is_found(spark):
+    items = [prose(900 + i, 40) for i in range(5)]
+    texts = [f"{prose(i, 50)} {items[2]} {prose(i + 500, 50)}" if i % 3 == 0 else prose(i, 140) for i in range(120)]
+    found = {r.doc_id: r.item_id for r in decontamination.find_leaks(
+        table(spark, texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()}
+    assert found == dict.fromkeys(range(0, 120, 3), 2)
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
