@@ -11,8 +11,10 @@ and two checks follow: the longest common subsequence of words must cover most o
 the item, and the item's answer must be there: its own answer words, or where the
 benchmark has none, its rarest words.
 
-The benchmark is searched for in parts of ``PART_ITEMS`` items, each with a space of
-its own that holds every item fully, so a larger benchmark takes more passes, not
+Long items are cut into passages with a vector each, so that a window resembles the
+passage it comes from; a candidate is still checked against the whole item. The
+benchmark is searched for in parts of ``PART_PASSAGES`` passages, each with a space of
+its own that holds every passage fully, so a larger benchmark takes more passes, not
 more memory.
 
 Defined results for odd input: a null or empty text is clean; items without words
@@ -36,10 +38,12 @@ from seqrec.llm import words
 
 #: Hash buckets of words.
 BUCKETS = 1 << 18
-#: Items per part, and dimensions of a part's space.
-PART_ITEMS, RANK = 200, 256
+#: Passages per part, and dimensions of a part's space.
+PART_PASSAGES, RANK = 200, 256
 #: Words in half a window; windows overlap by half.
 STRIPE = 16
+#: Words in a passage, at most; shorter items are one passage.
+PASSAGE = 4 * STRIPE
 #: Least cosine of a candidate, and least share of an item's words in common order.
 LEAST_COSINE, LEAST_OVERLAP = 0.3, 0.6
 #: Words in more than this share of all documents keep only this much of their weight.
@@ -59,7 +63,8 @@ class Part:
     answers: list[np.ndarray]    #: word hashes that must be there
     term: np.ndarray             #: row of the space for each bucket, -1 if none
     space: np.ndarray            #: terms by dimensions
-    vectors: np.ndarray          #: items by dimensions, of length 1
+    vectors: np.ndarray          #: passages by dimensions, of length 1
+    owner: np.ndarray            #: item of each passage
 
 
 def plain_words(column: pa.Array) -> Iterator[tuple[words.Block, np.ndarray, np.ndarray]]:
@@ -120,10 +125,29 @@ def word_weights(docs: DataFrame, items: DataFrame) -> np.ndarray:
     return np.where(counts[:BUCKETS] > max(COMMON * n, 20), FAINT * rarity, rarity).astype(np.float32)
 
 
+def with_passages(items: DataFrame) -> DataFrame:
+    """``items`` with the number of ``passages``, and the ``part`` that searches for those from ``first`` to before ``last``."""
+    # marks part words here, so that no passage is longer than it should be
+    n_words = F.regexp_count("text", F.lit(r"[^\s\p{Punct}]+"))
+    counted = items.withColumn("passages", F.greatest(F.ceil(n_words / PASSAGE), F.lit(1)).cast("long"))
+    before = Window.orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("begin", F.coalesce(F.sum("passages").over(before), F.lit(0)))
+    parts = F.sequence(F.floor(F.col("begin") / PART_PASSAGES), F.floor((F.col("begin") + F.col("passages") - 1) / PART_PASSAGES))
+    start = F.col("part") * PART_PASSAGES - F.col("begin")
+    return placed.withColumn("part", F.explode(parts)).withColumns({
+        "first": F.greatest(start, F.lit(0)), "last": F.least(start + PART_PASSAGES, "passages")})
+
+
+def cut(hashes: np.ndarray, passages: int, first: int, last: int) -> list[np.ndarray]:
+    """The passages from ``first`` to before ``last`` out of ``passages`` of equal length."""
+    bounds = np.arange(first, last + 1) * len(hashes) // passages
+    return [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def latent_space(items: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row of each bucket in the space, and the space: a basis of the items' TF-IDF rows.
+    """The row of each bucket in the space, and the space: a basis of the passages' TF-IDF rows.
 
-    With A the items' matrix and R a random one, the columns of AᵀAR span what
+    With A the passages' matrix and R a random one, the columns of AᵀAR span what
     A's leading right singular vectors span.
     """
     shared = items.sparkSession.sparkContext.broadcast(weights)
@@ -131,10 +155,15 @@ def latent_space(items: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(11).standard_normal((BUCKETS, RANK), np.float32)
         for batch in batches:
+            ranges = list(zip(*(batch.column(n).to_pylist() for n in (1, 2, 3))))
             for block, hashes, row in plain_words(batch.column(0)):
+                pieces = [p for i in range(block.rows) for p in cut(hashes[row == i], *ranges[block.first + i])]
+                if not pieces:
+                    continue
+                hashes, row = np.concatenate(pieces), np.repeat(np.arange(len(pieces)), list(map(len, pieces)))
                 bucket = bucket_of(hashes)
                 value = shared.value[bucket]
-                product = np.zeros((block.rows, RANK), np.float32)
+                product = np.zeros((len(pieces), RANK), np.float32)
                 np.add.at(product, row, random[bucket] * value[:, None])
                 terms, which = np.unique(bucket[value > 0], return_inverse=True)
                 back = np.zeros((len(terms), RANK))
@@ -143,7 +172,7 @@ def latent_space(items: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.
                     pa.array(np.repeat(terms, RANK)), pa.array(np.tile(np.arange(RANK), len(terms))), pa.array(back.ravel()),
                 ], names=["bucket", "dimension", "value"])
 
-    sums = items.select("text").mapInArrow(run, "bucket long, dimension long, value double").groupBy(
+    sums = items.select("text", "passages", "first", "last").mapInArrow(run, "bucket long, dimension long, value double").groupBy(
         "bucket", "dimension").agg(F.sum("value").cast("float").alias("value")).orderBy("bucket", "dimension").select(
         F.col("bucket").cast("int"), "value").toArrow()
     buckets = np.unique(sums["bucket"].to_numpy())
@@ -156,10 +185,10 @@ def latent_space(items: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def prepare(items: DataFrame, weights: np.ndarray) -> Part | None:
-    """A part of the benchmark, at most ``PART_ITEMS`` items, in its latent space."""
+    """A part of the benchmark, at most ``PART_PASSAGES`` passages, in its latent space."""
     term, space = latent_space(items, weights)
     has_answer = "answer" in items.columns
-    rows = items.select("item_id", "text", *["answer"] * has_answer).orderBy("item_id", "text").toArrow()
+    rows = items.select("item_id", "text", "passages", "first", "last", *["answer"] * has_answer).orderBy("item_id", "text").toArrow()
     if not len(rows) or not space.size:
         return None
 
@@ -168,16 +197,20 @@ def prepare(items: DataFrame, weights: np.ndarray) -> Part | None:
 
     sequences = per_row(rows["text"])
     answers = per_row(rows["answer"]) if has_answer else [np.empty(0, np.uint64)] * len(sequences)
-    vectors = np.zeros((len(sequences), space.shape[1]), np.float32)
-    for i, hashes in enumerate(sequences):
-        bucket = bucket_of(hashes)
-        use = term[bucket] >= 0
-        vectors[i] = (space[term[bucket[use]]] * weights[bucket[use], None]).sum(axis=0)
+    ranges = zip(*(rows[c].to_pylist() for c in ("passages", "first", "last")))
+    vectors, owner = [], []
+    for i, (hashes, span) in enumerate(zip(sequences, ranges)):
+        for passage in cut(hashes, *span):
+            bucket = bucket_of(passage)
+            bucket = bucket[term[bucket] >= 0]
+            vectors.append((space[term[bucket]] * weights[bucket, None]).sum(axis=0))
+            owner.append(i)
         if not len(answers[i]):
             distinct = np.unique(hashes)
             answers[i] = distinct[np.argsort(-weights[bucket_of(distinct)], kind="stable")][:ANSWER_WORDS]
+    vectors = np.array(vectors, np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Part(rows["item_id"].to_pylist(), sequences, answers, term, space, vectors)
+    return Part(rows["item_id"].to_pylist(), sequences, answers, term, space, vectors, np.array(owner))
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
@@ -213,9 +246,9 @@ def candidates(hashes: np.ndarray, row: np.ndarray, rows: int, part: Part, weigh
     follows[:-1] = met[1:] == met[:-1] + 1
     near[:-1][follows[:-1]] += near[1:][follows[:-1]]
     norm = np.sqrt(squares[met] + np.where(follows, squares[np.minimum(met + 1, len(squares) - 1)], 0))
-    for k, item in zip(*np.nonzero(near >= LEAST_COSINE * norm[:, None])):
+    for k, passage in zip(*np.nonzero(near >= LEAST_COSINE * norm[:, None])):
         r = int(np.searchsorted(base, met[k], "right")) - 1
-        yield r, int(item), int(begins[r] + (met[k] - base[r]) * STRIPE)
+        yield r, int(part.owner[passage]), int(begins[r] + (met[k] - base[r]) * STRIPE)
 
 
 def search(docs: DataFrame, part: Part, weights: np.ndarray) -> DataFrame:
@@ -228,13 +261,21 @@ def search(docs: DataFrame, part: Part, weights: np.ndarray) -> DataFrame:
             best: dict[int, tuple[float, int]] = {}
             for block, hashes, row in plain_words(batch.column(1)):
                 ends = np.searchsorted(row, np.arange(block.rows + 1))
+                tried: dict[tuple[int, int], tuple[int, int]] = {}
                 for r, item, first in candidates(hashes, row, block.rows, part, weights):
                     sequence = part.sequences[item]
                     reach = len(sequence)
+                    # each word further on adds one common word at most
+                    common, at = tried.get((r, item), (reach, -reach))
+                    found = common >= LEAST_OVERLAP * reach
+                    if first - at < reach / 8 if found else common + first - at < LEAST_OVERLAP * reach:
+                        continue
                     text = hashes[max(ends[r], first - reach):min(ends[r + 1], first + 2 * STRIPE + reach)]
                     if np.isin(part.answers[item], text).mean() < LEAST_ANSWER:
                         continue
-                    overlap = common_subsequence(sequence, text) / reach
+                    common = common_subsequence(sequence, text)
+                    tried[r, item] = common, first
+                    overlap = common / reach
                     if overlap >= LEAST_OVERLAP:
                         best[block.first + r] = max(best.get(block.first + r, (0.0, 0)), (overlap, -item))
             items = [part.ids[-best[i][1]] if i in best else None for i in range(len(batch))]
@@ -249,11 +290,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, overlap) of documents that contain a benchmark item: the item they cover most."""
     items = benchmark.where(F.col("text").isNotNull())
     weights = word_weights(docs, items)
-    parts = max(1, -(-items.count() // PART_ITEMS))
-    ranked = items.withColumn("_part", F.ntile(parts).over(Window.orderBy("item_id", "text"))) if parts > 1 else items.withColumn("_part", F.lit(1))
+    placed = with_passages(items)
     found = None
-    for n in range(1, parts + 1):
-        part = prepare(ranked.where(F.col("_part") == n).drop("_part"), weights)
+    for n in range((placed.agg(F.max("part")).first()[0] or 0) + 1):
+        part = prepare(placed.where(F.col("part") == n), weights)
         if part:
             leaks = search(docs, part, weights).where("item_id IS NOT NULL")
             found = leaks if found is None else found.union(leaks)

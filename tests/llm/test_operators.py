@@ -152,6 +152,16 @@ def test_leaks_found_reworded_but_not_in_clean_text(spark):
     assert decontamination.find_leaks(table(spark, texts), benchmark.where("false")).count() == 0
 
 
+def test_long_leaks_are_found(spark):
+    items = [prose(900, 700), prose(901, 400), prose(902, 15_000), prose(903, 30)]  # the third fills more than one part
+    texts = [prose(i, 900) for i in range(30)]
+    for i, item in enumerate(items):
+        texts[5 * i] = f"{prose(70 + i, 300)} {item} {prose(80 + i, 200)}"
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {r.doc_id: r.item_id for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()}
+    assert found == {0: 0, 5: 1, 10: 2, 15: 3}
+
+
 def test_a_leak_in_a_third_of_all_documents_is_found(spark):
     items = [prose(900 + i, 40) for i in range(5)]
     texts = [f"{prose(i, 50)} {items[2]} {prose(i + 500, 50)}" if i % 3 == 0 else prose(i, 140) for i in range(120)]
