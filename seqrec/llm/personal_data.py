@@ -5,11 +5,12 @@ phone numbers. Taking those out is not enough when the words around them point t
 the same person. So the corpus is counted: how many documents hold a word, and in
 how many of them it stands beside one particular address or number. A word that
 makes one protected value much likelier than chance, and likelier than not,
-discloses it. Such words become spans of their own kind, to be generalised, or
-removed where they give the value away almost surely.
+discloses it. Such words become spans of their own kind wherever they stand, also
+far from the value or in documents without it, to be generalised, or removed where
+they give the value away almost surely.
 
 Everything is DataFrame expressions; only the few matches and their neighbours
-are shuffled, and one count per word.
+are shuffled, one count per word, and the places of disclosing words.
 
 Defined results for odd input: a null or empty text has no spans; equal rows get
 equal spans; copies of a text support a disclosure only once; an empty table
@@ -42,6 +43,8 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WINDOW = 40
 #: Letters of a word that can disclose something, at least.
 WORD = r"(?<=[^\p{L}])\p{L}{4,}+(?=[^\p{L}])"
+#: Up to so many disclosing words are sent to all tasks instead of shuffled.
+BROADCAST_WORDS = 1_000_000
 #: A word discloses a value if it stands beside it in so many different texts,
 LEAST_TEXTS = 2
 #: if that is this share of all documents with the word,
@@ -54,9 +57,10 @@ REMOVED_SHARE = 0.9
 _SPANS = "array<struct<start:int,end:int,found:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Leftmost non-overlapping matches with their places in code points, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
@@ -97,7 +101,11 @@ def neighbours(text: Column, spans: Column) -> Column:
     """The words beside each span: the value they stand beside, the word, and its place."""
     def beside(span: Column) -> Column:
         left = F.greatest(span["start"] - WINDOW, F.lit(0))
-        near = matches(F.substring(text, left + 1, span["end"] - left + WINDOW), WORD)
+        # a space stands for the edge of the text; a word cut by the window's edge does not count
+        before = F.when(left == 0, " ").otherwise("")
+        near = matches(F.concat(before, F.substring(text, left + 1, span["end"] - left + WINDOW), F.when(
+            span["end"] + WINDOW >= F.length(text), " ").otherwise("")), WORD)
+        left = left - F.length(before)
         placed = F.transform(near, lambda w: F.struct(
             span["found"].alias("value"), F.lower(w["found"]).alias("word"),
             (w["start"] + left).alias("start"), (w["end"] + left).alias("end")))
@@ -106,9 +114,14 @@ def neighbours(text: Column, spans: Column) -> Column:
     return F.flatten(F.transform(spans, beside))
 
 
+def distinct_words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}+"), F.lit(0)))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """In how many documents each word occurs, by the word's hash."""
-    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}+"), F.lit(0)))
+    found = distinct_words(F.col("text"))
     return (docs.select(F.explode(found).alias("word")).groupBy(F.xxhash64("word").alias("_word"))
             .agg(F.count("*").alias("documents")))
 
@@ -125,6 +138,20 @@ def disclosures(beside: DataFrame, counts: DataFrame, n_documents: int) -> DataF
     return known.where((share >= LEAST_SHARE) & (bits >= LEAST_BITS)).select("value", "word", share.alias("share"))
 
 
+def disclosing_places(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """(row, terms): all places of the words of ``known`` (word, share) in the documents that hold any."""
+    known = F.broadcast(known) if known.count() <= BROADCAST_WORDS else known
+    row = F.xxhash64("doc_id", "text").alias("row")
+    held = docs.select(row, F.explode(distinct_words(F.col("text"))).alias("word")).join(known, "word").groupBy("row").agg(
+        F.map_from_entries(F.collect_set(F.struct("word", "share"))).alias("shares"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("shares"), "|"), F.lit(r")(?!\p{L})"))
+    texts = docs.select(row, "text").join(held, "row").dropDuplicates(["row"])
+    return texts.select("row", F.transform(matches(F.col("text"), pattern), lambda w: F.struct(
+        w["start"].alias("start"), F.lit(len(KINDS)).alias("order"),
+        F.when(F.try_element_at("shares", F.lower(w["found"])) >= REMOVED_SHARE, f"{TERM}-removed").otherwise(TERM).alias("kind"),
+        w["end"].alias("end"), F.lower(w["found"]).alias("found"))).alias("terms"))
+
+
 def find(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, ``row`` (a hash of id and text), ``base`` and ``spans``.
 
@@ -142,14 +169,14 @@ def find(docs: DataFrame) -> DataFrame:
     rows = spark.read.parquet(stored)
     beside = rows.select("row", "text_hash", F.explode("near").alias("n")).select("row", "text_hash", "n.*")
     known = disclosures(beside, word_counts(whole), rows.count())
-    order = len(KINDS)
-    terms = beside.join(known, ["value", "word"]).groupBy("row").agg(F.collect_set(F.struct(
-        "start", F.lit(order).alias("order"),
-        F.when(F.col("share") >= REMOVED_SHARE, F.lit(f"{TERM}-removed")).otherwise(F.lit(TERM)).alias("kind"),
-        "end", F.col("word").alias("found"))).alias("terms"))
+    words = fresh_folder(spark, "disclosing-words")
+    known.groupBy("word").agg(F.max("share").alias("share")).write.parquet(words)
+    terms = disclosing_places(whole, spark.read.parquet(words))
     none = F.filter("base", lambda s: F.lit(False))
+    # a word inside a value goes with the value
+    free = F.filter("terms", lambda t: ~F.exists("base", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
     return rows.join(terms, "row", "left").select(
-        "doc_id", "row", "base", F.array_sort(F.concat("base", F.coalesce("terms", none))).alias("spans"))
+        "doc_id", "row", "base", F.array_sort(F.concat("base", F.coalesce(free, none))).alias("spans"))
 
 
 def listed(spans: Column) -> Column:

@@ -200,6 +200,14 @@ def test_disclosing_words_are_taken_out(spark):
     assert "[email] soon" in clean[10] and "write to" in clean[10]
 
 
+def test_disclosing_words_are_taken_out_far_from_the_value(spark):
+    texts = [f"Zimbelwright zim@mail.example {prose(i, 60)} ZIMBELWRIGHT, {prose(i + 50, 60)}" for i in range(4)]
+    texts += [f"{prose(90, 40)} so says Zimbelwright"] + [prose(i + 100, 40) + f" write to p{i}@mail.example" for i in range(120)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(table(spark, texts)).collect()}
+    assert len(clean) == 125 and not any("zimbelwright" in t.lower() for t in clean.values())
+    assert clean[4].startswith(prose(90, 40) + " so says ")
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
