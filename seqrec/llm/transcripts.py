@@ -6,7 +6,9 @@ hidden Markov model whose states are the roles: a marker or a given role, the
 length, and whether a question is asked. Emissions and transitions are counted on
 all rows whose role is known. The Viterbi path gives every utterance its role.
 
-A conversation can be of any length. It is cut into blocks of turns; each block is
+A conversation can be of any length, and any number of its rows may share a turn. All
+utterances are written in order, and each conversation is cut into blocks by their
+places in the files, so that no block is longer than another; each block is
 reduced to the best score between any two roles at its ends, these few numbers are
 joined into a path over the blocks, and then every block is solved on its own.
 
@@ -20,9 +22,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seqrec.session import fresh_folder
+
 ROLES = ("system", "user", "assistant")
 #: Names that transcripts give to the roles.
 MARKERS = {
@@ -32,14 +36,16 @@ MARKERS = {
 }
 #: Chance that a marker or a given role names the wrong speaker.
 WRONG_MARKER = 0.01
-#: Turns in a block.
-BLOCK_TURNS = 64
+#: Utterances in a block, at most.
+BLOCK_SIZE = 64
 #: Length classes, by doubling of characters.
 LENGTHS = 16
 
 _NAMES = "|".join(name for names in MARKERS.values() for name in names)
 _MARKER = rf"(?i)^\s*[\[<*#]*\s*({_NAMES})\s*[\]>*]*\s*:\s*[*]*\s*"
-_KEY = ["conv_id", "block"]
+_KEY = ["conv_id", "file", "block"]
+#: The order of utterances; ``copy`` tells equal rows apart.
+_ORDER = ["conv_id", "turn", "tie", "copy", "part"]
 #: What the model sees of an utterance, as one number.
 _CODE = f"CAST(((marked + 1) * {LENGTHS} + size) * 2 + asks AS INT)"
 
@@ -53,21 +59,42 @@ def _role_number(name: Column) -> Column:
 
 
 def utterances(rows: DataFrame) -> DataFrame:
-    """(conv_id, turn, part, block, text, marked, size, asks, first): one row per utterance."""
+    """(conv_id, turn, tie, copy, part, text, marked, size, asks): one row per utterance."""
     starts = rf"\n(?=\s*[\[<*#]*\s*(?i:{_NAMES})\s*[\]>*]*\s*:)"
     text = F.coalesce("text", F.lit(""))
-    parts = rows.select("conv_id", "turn", "role", F.xxhash64("text", "role").alias("tie"),
+    rows = rows.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("copy"))
+    parts = rows.select("conv_id", "turn", "role", F.xxhash64("text", "role").alias("tie"), "copy",
                         F.posexplode(F.split(text, starts, -1)).alias("part", "piece"))
     named = F.regexp_extract("piece", _MARKER, 1)
     return parts.select(
-        "conv_id", F.col("turn").cast("long").alias("turn"), "tie", "part",
-        F.floor(F.coalesce("turn", F.lit(0)) / BLOCK_TURNS).cast("long").alias("block"),
+        "conv_id", F.col("turn").cast("long").alias("turn"), "tie", "copy", "part",
         F.regexp_replace("piece", _MARKER, "").alias("text"),
         F.when(named != "", _role_number(named)).otherwise(F.when(F.col("part") == 0, _role_number(F.col("role"))).otherwise(-1)).alias("marked"),
         F.least(F.floor(F.log2(F.length("piece") + 1)), F.lit(LENGTHS - 1)).cast("int").alias("size"),
         F.col("piece").rlike(r"\?\s*$").cast("int").alias("asks"))
 
 
+def in_blocks(spoken: DataFrame) -> DataFrame:
+    """``spoken`` written in order, with the ``file`` and ``place`` of each utterance and its ``block`` in the file."""
+    spark = spoken.sparkSession
+    folder = fresh_folder(spark, "utterances")
+    spoken.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER).write.parquet(folder)
+    place = F.col("_metadata.row_index")
+    return spark.read.parquet(folder).select(
+        "*", F.col("_metadata.file_name").alias("file"), place.alias("place"), F.floor(place / BLOCK_SIZE).alias("block"))
+
+
+def with_last(spoken: DataFrame) -> DataFrame:
+    """(conv_id, marked, last): ``last`` is the role marked before in the same conversation, null at its start."""
+    this = F.struct("conv_id", "marked")
+    ends = spoken.groupBy("file").agg(F.max_by(this, "place").alias("end"))
+    before = ends.select("file", F.lag("end").over(Window.orderBy("file")).alias("before"))  # a row per file
+    said = spoken.select("file", "conv_id", "marked", F.lag(this).over(Window.partitionBy("file").orderBy("place")).alias("previous"))
+    last = F.coalesce("previous", "before")
+    return said.join(F.broadcast(before), "file").select(
+        "conv_id", "marked", F.when(last["conv_id"].eqNullSafe(F.col("conv_id")), last["marked"]).alias("last"))
+
+
 def count_model(spoken: DataFrame) -> dict[str, np.ndarray]:
     """Log-probabilities counted on utterances with a known role: a few dozen numbers."""
     known = spoken.where("marked >= 0")
@@ -76,12 +103,11 @@ def count_model(spoken: DataFrame) -> dict[str, np.ndarray]:
         size[r["marked"], r["size"]] += r["count"]
         asks[r["marked"], r["asks"]] += r["count"]
     follow, start = np.ones((3, 3)), np.ones(3)
-    one = known.where("part = 0").select("conv_id", "turn", "marked")
-    following = one.select("conv_id", (F.col("turn") - 1).alias("turn"), F.col("marked").alias("then"))
-    for r in one.join(following, ["conv_id", "turn"]).groupBy("marked", "then").count().collect():
-        follow[r["marked"], r["then"]] += r["count"]
-    for r in one.where("turn = 0").groupBy("marked").count().collect():
-        start[r["marked"]] += r["count"]
+    for r in with_last(spoken).where("marked >= 0").groupBy("last", "marked").count().collect():
+        if r["last"] is None:
+            start[r["marked"]] += r["count"]
+        elif r["last"] >= 0:
+            follow[r["last"], r["marked"]] += r["count"]
     marked = np.full((3, 3), WRONG_MARKER / 2) + np.eye(3) * (1 - 1.5 * WRONG_MARKER)
     logs = {"size": size, "asks": asks, "follow": follow, "start": start, "marked": marked}
     return {k: np.log(v / v.sum(axis=-1, keepdims=True)) for k, v in logs.items()}
@@ -134,7 +160,7 @@ def ends(blocks: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
 
 def recover_roles(rows: DataFrame) -> DataFrame:
     """(conv_id, turn, part, role, text): every utterance with its recovered role."""
-    spoken = utterances(rows)
+    spoken = in_blocks(utterances(rows))
     model = count_model(spoken)
     emitted, follow = emissions(model), model["follow"]
 
@@ -151,15 +177,15 @@ def recover_roles(rows: DataFrame) -> DataFrame:
         return pd.Series([path(emitted[c], follow, b // 3, b % 3) for c, b in zip(codes, border)])
 
     def in_order(*columns: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("turn", "tie", "part", *columns)))
+        return F.sort_array(F.collect_list(F.struct("place", *columns)))
 
     spoken = spoken.withColumn("code", F.expr(_CODE))
     scores = spoken.groupBy(*_KEY).agg(in_order("code").alias("said")).select(*_KEY, block_scores("said.code").alias("scores"))
-    borders = (scores.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "scores"))).alias("blocks"))
-               .select("conv_id", "blocks.block", block_ends(F.flatten("blocks.scores")).alias("border"))
-               .select(F.col("conv_id").alias("c"), F.inline(F.arrays_zip("block", "border")).alias("b", "border")))
-    whole = spoken.groupBy(*_KEY).agg(in_order("code", "text").alias("said"))
-    whole = whole.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")))
+    borders = (scores.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("file", "block", "scores"))).alias("blocks"))
+               .select("conv_id", "blocks.file", "blocks.block", block_ends(F.flatten("blocks.scores")).alias("border"))
+               .select(F.col("conv_id").alias("c"), F.inline(F.arrays_zip("file", "block", "border")).alias("f", "b", "border")))
+    whole = spoken.groupBy(*_KEY).agg(in_order("turn", "part", "code", "text").alias("said"))
+    whole = whole.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("file") == F.col("f")) & (F.col("block") == F.col("b")))
     solved = whole.select("conv_id", "said", block_roles("said.code", "border").alias("roles"))
     name = F.element_at(F.array(*map(F.lit, ROLES)), F.col("x.role") + 1)
     return (solved.select("conv_id", F.explode(F.arrays_zip("said", F.col("roles").alias("role"))).alias("x"))

@@ -296,6 +296,17 @@ def test_roles_recovered_without_names(spark):
     assert (found[50, 0, 1].role, found[50, 0, 1].text) == ("assistant", "good day\nto you")
 
 
+def test_rows_of_one_turn_are_cut_into_blocks(spark):
+    rows = [(None, 0, "user", "same words") for _ in range(500)] + [(1, 10 * t, ("user", "assistant")[t % 2], "x") for t in range(400)]
+    table_ = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    spoken = transcripts.in_blocks(transcripts.utterances(table_))
+    assert spoken.groupBy("conv_id", "file", "block").count().agg(F.max("count")).first()[0] <= transcripts.BLOCK_SIZE
+    counted = {(r.conv_id, r.last, r.marked): r["count"] for r in transcripts.with_last(spoken).groupBy("conv_id", "last", "marked").count().collect()}
+    assert counted == {(None, None, 1): 1, (None, 1, 1): 499, (1, None, 1): 1, (1, 1, 2): 200, (1, 2, 1): 199}
+    found = transcripts.recover_roles(table_)
+    assert found.count() == 900 and transcripts.recover_roles(table_.where("false")).count() == 0
+
+
 def test_odd_and_empty_tables_pass_every_operator(spark, odd):
     weights = np.zeros(quality_classifier.BUCKETS)
     lexicon = toxicity.Lexicon({}, frozenset(), 0.0)
