@@ -5,9 +5,10 @@ with benchmark passages go, the sources are mixed to their target weights in
 training order, and the rest is written as token ids. Each stage reads what the
 one before it has written.
 
-Every stage keeps all columns of ``documents``. Rows that share a doc_id stay or
-go together; a null doc_id is never taken for another document's; an empty table
-passes through all stages.
+Every stage keeps all columns of ``documents``. Of equal rows one stays; other rows
+that share a doc_id stay or go together until the mix, which takes each on its own;
+a null doc_id is never taken for another document's; an empty table passes through
+all stages.
 """
 
 from __future__ import annotations
@@ -29,10 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.harmless(docs, toxicity.fit(sample))
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of each group of equal rows; only rows that repeat are compared in full."""
+    marked = docs.withColumn("_mark", F.xxhash64(*docs.columns))
+    repeated = marked.groupBy("_mark").count().where("count > 1").select("_mark")
+    once = marked.join(repeated, "_mark", "left_anti")
+    return once.unionByName(marked.join(repeated, "_mark", "left_semi").dropDuplicates()).select(docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, by shingles of five words, and all others."""
     copies = near_copies.near_copies(docs, size=5, similarity=80).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return distinct_rows(docs).join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

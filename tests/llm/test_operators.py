@@ -347,3 +347,18 @@ def test_token_files_keep_the_training_order(spark, tmp_path):
     order = [r.doc_id for r in stored.orderBy("_metadata.file_name", "_metadata.row_index").collect()]
     index = corpus_pipeline.write_tokens(spark, stored, "").orderBy("start").collect()
     assert [r.doc_id for r in index] == order != sorted(order)
+
+
+def test_rows_without_an_id_and_equal_rows_reach_the_mix(spark, tmp_path):
+    rows = [(i if i < 20 else None, prose(i, 60), "en", f"s{i % 2}") for i in range(40)] + [(7, prose(7, 60), "en", "s1")] * 4
+    spark.createDataFrame(rows, DOCS).write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    once = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r.text for r in once.collect()) == sorted({r[1] for r in rows})
+    once.write.parquet(f"{tmp_path}/once")
+    for folder, copies in (("once", 1), ("documents", 5)):
+        stored = spark.read.parquet(f"{tmp_path}/{folder}")
+        planned = mixing.mix(mixing.sized(stored)).agg(F.sum(F.size("positions"))).first()[0]
+        mixed = [r.text for r in corpus_pipeline.mix_sources(spark, stored, "").collect()]
+        assert abs(len(mixed) - planned) <= 2 and mixed.count(prose(7, 60)) <= copies * mixing.MOST_REPEATS
+        assert len(set(mixed) & {r[1] for r in rows if r[0] is None}) >= 10
