@@ -133,14 +133,3 @@ def expected_total_score(sequences: DataFrame, weights: Sequence[int]) -> DataFr
         F.lit(0),
     )
     return sequences.agg(F.coalesce(F.sum(per_seq), F.lit(0)).cast("long").alias("total_score"))
-
-
-def merge_scores(*graphs: DataFrame) -> DataFrame:
-    """Sum several edge tables into one; a pair in several parts gets one row."""
-    union = graphs[0]
-    for g in graphs[1:]:
-        union = union.unionByName(g)
-    merged = union.groupBy("src", "dst").agg(F.sum("score").alias("score"))
-    return merged.where(F.col("score") > 0).select(
-        F.col("src").cast("int"), F.col("dst").cast("int"), F.col("score").cast("long")
-    )

@@ -19,11 +19,13 @@ from seqrec.operators import sequences as S
 from seqrec.operators import stats as ST
 from seqrec.operators import vocab as V
 from seqrec.operators.joins import HOT_ITEMS, lookup_join
+from seqrec.operators.ordinal import dense_ordinal
 from seqrec.operators.occurrences import entries, level_occurrences, occurrences
 from seqrec.params import LEVELS, Params
 from seqrec.plans.dump import Dump
 from seqrec.session import cut_lineage, fresh_folder
 from seqrec.sinks import files as sinks
+from seqrec.sinks.graph_store import GraphStore
 from seqrec.sources import files as sources
 
 # Default predicate of the filtered projection: playlists edited since 2017 (UTC).
@@ -312,36 +314,32 @@ def first_slices_graph(spark: SparkSession, folder: str, n: int = 10) -> DataFra
     """The track graph of the first ``n`` slice files, with its own vocabulary."""
     base = Dump(spark, folder)
     files = ST.first_files(ST.source_files(base.slices), n).select("slice_file")
-    # At most n file names: bounded by the parameter.
-    sample = base.slices.join(F.broadcast(files), "slice_file", "left_semi")
+    # n file names at most, pushed down to the scan
+    sample = base.slices.where(F.col("slice_file").isin([r.slice_file for r in files.collect()]))
     dump = Dump(spark, folder, base.params, playlists=sample)
     return G.cooccurrence(dump.sequences("track"), dump.params.weights)
 
 
-def merge_graph_increment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Build the graph of the older half of the slice files, then upsert the newer half's pairs."""
-    from seqrec.operators.ordinal import dense_ordinal
-
-    out = out or fresh_folder(spark, "graph_increment")
+def graph_store(spark: SparkSession, folder: str, out: str | None = None) -> GraphStore:
+    """The track graph of all slice playlists, stored so that playlists can join and leave it."""
     dump = Dump(spark, folder)
-    files = dump.slices.select("slice_file").distinct()
-    numbered = dense_ordinal(files, [F.col("slice_file").asc()], out="_n")
-    half = numbered.count() // 2
-    # One row per source file; adaptive execution broadcasts it only when small.
-    parts = numbered.select("slice_file", (F.col("_n") < half).alias("old"))
-    rows = dump.slices.join(parts, "slice_file")
-    vocab = dump.vocab_for("track")
+    store = GraphStore(spark, out or fresh_folder(spark, "graph_store"), dump.params.weights)
+    store.add(dump.sequences("track"), "slices")
+    return store
 
-    def part_graph(old: bool) -> DataFrame:
-        part = rows.where(F.col("old") == old)
-        encoded = V.encode(level_occurrences(part, "track"), vocab, "track")
-        return G.cooccurrence(S.assemble(encoded), dump.params.weights)
 
-    sinks.write_edges(part_graph(True), out, "track")
-    stored = sources.read_edges(spark, out, "track")
-    merged = G.merge_scores(stored, part_graph(False))
-    sinks.write_edges(merged, f"{out}/merged", "track")
-    return sources.read_edges(spark, f"{out}/merged", "track")
+def merge_graph_increment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the graph of the older half of the slice files, then add the newer half's pairs to it."""
+    dump = Dump(spark, folder)
+    names = dense_ordinal(dump.slices.select("slice_file").distinct(), [F.col("slice_file").asc()], out="_n")
+    middle = names.where(F.col("_n") == names.count() // 2).first()
+    store = GraphStore(spark, out or fresh_folder(spark, "graph_store"), dump.params.weights)
+    if middle is None:
+        return store.edges()
+    is_new, vocab = F.col("slice_file") >= middle.slice_file, dump.vocab_for("track")
+    for batch, rows in (("older", dump.slices.where(~is_new)), ("newer", dump.slices.where(is_new))):
+        store.add(S.assemble(V.encode(level_occurrences(rows, "track"), vocab, "track")), batch)
+    return store.edges()
 
 
 # --- queries and continuation ----------------------------------------------------

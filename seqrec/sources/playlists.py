@@ -2,17 +2,17 @@
 
 The dump arrives either as a table with one row per playlist and the file it
 came from (``playlists``), or as the raw slice documents: one multi-line JSON
-object per file holding a ``playlists`` array. Both readers return the same
-columns, so every job accepts either.
+object per file holding a ``playlists`` array. All readers return the same
+columns. Jobs read the table; ``plans.documents`` turns documents into it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seqrec.functions.columns import is_slice_name
+from seqrec.functions.columns import SLICE_PREFIX, SLICE_SUFFIX, is_slice_name
 
 TRACK = T.StructType(
     [
@@ -80,18 +80,33 @@ def read_holdouts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HOLDOUTS).parquet(path)
 
 
-def read_slice_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read raw slice documents into the playlists table's columns.
+def _documents(spark: SparkSession, paths: str | list[str], mode: str, prefix: str | None) -> DataFrame:
+    """One row per document: its name, its playlists and, if it is not sound, its text in ``_broken``.
 
-    Every file is one multi-line JSON object; the schema is fixed, so no file
-    is inferred. ``slice_file`` is the file's base name as stored. A file that is
-    not valid JSON raises an error that names it; none is left out silently.
+    With a ``prefix``, other files than its slices are not opened.
     """
-    docs = spark.read.schema(SLICE_DOCUMENT).option("multiLine", True).option("mode", "FAILFAST").json(paths)
-    exploded = docs.select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("slice_file"),
-        F.explode("playlists").alias("p"),
-    )
+    schema = T.StructType(SLICE_DOCUMENT.fields + [T.StructField("_broken", T.StringType())])
+    reader = spark.read.schema(schema).option("multiLine", True).option("mode", mode).option("columnNameOfCorruptRecord", "_broken")
+    if prefix is not None:
+        reader = reader.option("pathGlobFilter", slice_glob(prefix))
+    return reader.json(paths).select(_file_name().alias("slice_file"), "playlists", "_broken")
+
+
+def _file_name() -> Column:
+    """The name of a row's file as stored; Spark gives it URL-encoded, but for plus signs."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def slice_glob(prefix: str = SLICE_PREFIX) -> str:
+    """A file name pattern for the slices of a prefix, in upper or lower case."""
+    def either_case(text: str) -> str:
+        return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else f"\\{c}" if c in "*?[]{}\\" else c for c in text)
+
+    return f"{either_case(prefix)}*{either_case(SLICE_SUFFIX)}"
+
+
+def _playlist_rows(documents: DataFrame) -> DataFrame:
+    exploded = documents.select("slice_file", F.explode("playlists").alias("p"))
     return exploded.select(
         F.col("p.pid").alias("pid"),
         F.col("slice_file"),
@@ -99,6 +114,34 @@ def read_slice_documents(spark: SparkSession, paths: str | list[str]) -> DataFra
     )
 
 
+def read_slice_documents(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read raw slice documents into the playlists table's columns.
+
+    Every file is one multi-line JSON object; the schema is fixed, so no file
+    is inferred. ``slice_file`` is the file's base name as stored. A file that is
+    not valid JSON raises an error that names it; none is left out silently.
+    """
+    return _playlist_rows(_documents(spark, paths, "FAILFAST", None))
+
+
+def read_sound_documents(spark: SparkSession, folder: str, prefix: str = SLICE_PREFIX) -> DataFrame:
+    """As :func:`read_slice_documents`, for the slices named by ``prefix``, without the broken ones.
+
+    A broken document adds no row, not even from its readable part;
+    :func:`broken_documents` names it.
+    """
+    return _playlist_rows(_documents(spark, folder, "PERMISSIVE", prefix).where("_broken IS NULL"))
+
+
+def broken_documents(spark: SparkSession, folder: str, prefix: str = SLICE_PREFIX) -> DataFrame:
+    """``slice_file`` of each slice that is not complete JSON of the known form. Spark does not list empty files."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", slice_glob(prefix)).load(folder)
+    # Spark parses a document only if the query uses something in it; the size always fits
+    parsed = _documents(spark, folder, "PERMISSIVE", prefix).where("coalesce(size(playlists), 0) > -2")
+    sound = parsed.where("_broken IS NULL").select("slice_file")
+    return files.select(_file_name().alias("slice_file")).join(sound, "slice_file", "left_anti")
+
+
 def list_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in ``folder`` (not its contents): ``path``, ``file_name``, ``is_slice``.
 
