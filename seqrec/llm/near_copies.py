@@ -52,6 +52,8 @@ COORDINATES = 48
 BUCKETS = 1 << 18
 #: Bits that tell which documents' full sets are wanted (8 MB, whatever the input); any number gives the same links.
 BITS = 1 << 26
+#: Bytes of a row group of full sets; small ones need little memory to write.
+ROW_GROUP = 16 << 20
 
 _SEEDS = np.random.default_rng(20).integers(1, 1 << 63, COORDINATES, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -145,27 +147,28 @@ def maybe_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> DataFrame:
-    """(set_id, n, shingles) of the sets in ``wanted`` (doc_id, set_id), from one document each.
+    """(set_id, n, shingles) of each set in ``wanted`` (doc_id, set_id), stored by set_id.
 
-    Where a doc_id repeats, a set may come once from each task that reads it.
+    Sets are shuffled once, to be stored in buckets. Joins on set_id then read them
+    where they are, and only pairs move.
     """
+    spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for first, bounds, hashes in shingles(batch.column(1), size):
-                found = _set_ids(bounds, hashes)
+            for _, bounds, hashes in shingles(batch.column(0), size):
                 column = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
-                new = np.zeros(len(found), bool)
-                for i in np.flatnonzero(found == ids[first:first + len(found)]):  # a doc_id may repeat with another text
-                    new[i] = found[i] not in seen
-                    seen.add(found[i])
-                yield pa.record_batch(
-                    [pa.array(found), pa.array(np.diff(bounds)), column], names=["set_id", "n", "shingles"]).filter(pa.array(new))
+                yield pa.record_batch([pa.array(_set_ids(bounds, hashes)), pa.array(np.diff(bounds)), column],
+                                      names=["set_id", "n", "shingles"])
 
     texts = maybe_wanted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), wanted)
-    return texts.join(wanted, "doc_id").select("set_id", "text").mapInArrow(run, "set_id long, n long, shingles array<long>")
+    sets = (texts.select("text").mapInArrow(run, "set_id long, n long, shingles array<long>")
+            .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
+    folder = fresh_folder(spark, "sets")
+    name = "sets_" + folder.rsplit("-", 1)[1]
+    (sets.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "set_id").sortBy("set_id")
+     .option("path", folder).option("parquet.block.size", ROW_GROUP).saveAsTable(name))
+    return spark.table(name)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -255,7 +258,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARI
               .where(equal >= matches).select("a", "b"))
     met = posts.join(centre.where("n > 1").select("token"), "token", "left_semi").select("set_id").distinct()
     wanted = store(signed.join(met, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "wanted")
-    whole = store(full_sets(docs, wanted, size), "sets")
+    whole = full_sets(docs, wanted, size)
     links = store(confirmed(likely, whole, similarity), "links")
     merged = components(links)
 

@@ -47,8 +47,8 @@ WINDOW = 80
 BLOCK_CHARACTERS = 1 << 21
 
 _WORD = re.compile(r"[^\W_]+")
-_OPENED = re.compile(r"""(?:^|[\s(])["'“„«‘]\s?(?=\S)[^"“”„«»\n]*$""")
-_CLOSED = re.compile(r"""^[^"“”„«»\n]*?\S\s?["'”“»’](?=$|[\s).,;:!?])""")
+_OPENED = re.compile(r"""(?:^|[\s(])["'“„«‘][^\S\n]?(?=\S)[^"“”„«»\n]*$""")
+_CLOSED = re.compile(r"""^[^"“”„«»\n]*?\S[^\S\n]?["'”“»’](?=$|[\s).,;:!?])""")
 
 
 @dataclass
@@ -292,15 +292,14 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def harmless(docs: DataFrame, lexicon: Lexicon, below: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below a limit, with all their columns."""
+    """The rows of ``docs`` that score below a limit, with all their columns; only texts go through Python."""
     shared = docs.sparkSession.sparkContext.broadcast((lexicon, Automaton(lexicon.entries)))
-    text = docs.columns.index("text")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(document_scores(batch.column(text), *shared.value) < below))
+    @F.arrow_udf("double")
+    def toxic(text: pa.Array) -> pa.Array:
+        return pa.array(document_scores(text, *shared.value))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(toxic("text") < below)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str, rows: int = SAMPLE_ROWS) -> DataFrame:

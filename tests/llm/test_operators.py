@@ -362,3 +362,21 @@ def test_rows_without_an_id_and_equal_rows_reach_the_mix(spark, tmp_path):
         mixed = [r.text for r in corpus_pipeline.mix_sources(spark, stored, "").collect()]
         assert abs(len(mixed) - planned) <= 2 and mixed.count(prose(7, 60)) <= copies * mixing.MOST_REPEATS
         assert len(set(mixed) & {r[1] for r in rows if r[0] is None}) >= 10
+
+
+def test_quotation_marks_of_other_documents_do_not_count(spark):
+    lexicon = toxicity.Lexicon({"grulmp": 1.0}, frozenset(), 0.0)
+    texts = ['He said "fine.', "grulmp", '" she said', 'He wrote "you grulmp" and left.']
+    found = {r.doc_id: r.score for r in toxicity.score(table(spark, texts).coalesce(1), lexicon).collect()}
+    alone = toxicity.score(table(spark, ["grulmp"]), lexicon).first().score
+    assert found[1] == alone and found[3] < alone
+    assert [r.doc_id for r in toxicity.harmless(table(spark, texts), lexicon).orderBy("doc_id").collect()] == [0, 2, 3]
+
+
+def test_near_copies_without_ids_are_linked(spark):
+    base = prose(77, 80).split()
+    texts = [" ".join(base), " ".join(base[1:]), " ".join(base[:-1]), prose(78, 80)]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(5, texts[0])], "doc_id long, text string")
+    found = near_copies.near_copies(docs).collect()
+    assert sorted(r.component_id is None for r in found) == [False] * 4 + [True]
+    assert sum(r.kept for r in found) == 2
