@@ -5,10 +5,9 @@ with benchmark passages go, the sources are mixed to their target weights in
 training order, and the rest is written as token ids. Each stage reads what the
 one before it has written.
 
-Every stage keeps all columns of ``documents``. Of equal rows one stays; other rows
-that share a doc_id stay or go together until the mix, which takes each on its own;
-a null doc_id is never taken for another document's; an empty table passes through
-all stages.
+Every stage keeps all columns of ``documents``. Of equal rows one stays; near copies
+that share a doc_id stay or go together, all else is decided row by row; documents
+without a doc_id are judged like all others; an empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -30,24 +29,41 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.harmless(docs, toxicity.fit(sample))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def distinct_rows(docs: DataFrame) -> DataFrame:
     """``docs`` with one of each group of equal rows; only rows that repeat are compared in full."""
-    marked = docs.withColumn("_mark", F.xxhash64(*docs.columns))
-    repeated = marked.groupBy("_mark").count().where("count > 1").select("_mark")
-    once = marked.join(repeated, "_mark", "left_anti")
-    return once.unionByName(marked.join(repeated, "_mark", "left_semi").dropDuplicates()).select(docs.columns)
+    mark = free_name(docs, "mark")
+    marked = docs.withColumn(mark, F.xxhash64(*docs.columns))
+    repeated = marked.groupBy(mark).agg(F.count("*").alias("rows")).where("rows > 1").select(mark)
+    once = marked.join(repeated, mark, "left_anti")
+    return once.unionByName(marked.join(repeated, mark, "left_semi").dropDuplicates()).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, by shingles of five words, and all others."""
-    copies = near_copies.near_copies(docs, size=5, similarity=80).where("NOT kept").select("doc_id").distinct()
-    return distinct_rows(docs).join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, by shingles of five words, and all others.
+
+    A document without an id is known by a number from its text, above all ids.
+    """
+    name = free_name(docs, "name")
+    unnamed = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    named = docs.withColumn(name, F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    found = near_copies.near_copies(named.select(F.col(name).alias("doc_id"), "text"), size=5, similarity=80)
+    copies = found.where("NOT kept").select(F.col("doc_id").alias(name)).distinct()
+    return distinct_rows(named).join(copies, name, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    row = free_name(docs, "row")
+    keyed = docs.withColumn(row, decontamination.row_key())
+    return keyed.join(leaks.select(F.col("row").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqrec.llm import words
@@ -251,8 +251,13 @@ def candidates(hashes: np.ndarray, row: np.ndarray, rows: int, part: Part, weigh
         yield r, int(part.owner[passage]), int(begins[r] + (met[k] - base[r]) * STRIPE)
 
 
+def row_key() -> Column:
+    """What a row's verdict is found by: ids may be missing or shared, and rows equal in both are judged alike."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def search(docs: DataFrame, part: Part, weights: np.ndarray) -> DataFrame:
-    """Per row of ``docs``: doc_id, the item it contains or null, and the share of the item's words."""
+    """Per row of ``docs``: its key and doc_id, the item it contains or null, and the share of the item's words."""
     shared = docs.sparkSession.sparkContext.broadcast((part, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,13 +286,15 @@ def search(docs: DataFrame, part: Part, weights: np.ndarray) -> DataFrame:
             items = [part.ids[-best[i][1]] if i in best else None for i in range(len(batch))]
             overlaps = [best[i][0] if i in best else 0.0 for i in range(len(batch))]
             yield pa.record_batch(
-                [batch.column(0), pa.array(items, pa.int64()), pa.array(overlaps, pa.float64())], names=["doc_id", "item_id", "overlap"])
+                [batch.column(0), batch.column(2), pa.array(items, pa.int64()), pa.array(overlaps, pa.float64())],
+                names=["row", "doc_id", "item_id", "overlap"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, item_id long, overlap double")
+    return docs.select(row_key().alias("row"), "text", F.col("doc_id").cast("long")).mapInArrow(
+        run, "row long, doc_id long, item_id long, overlap double")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, overlap) of documents that contain a benchmark item: the item they cover most."""
+    """(row, doc_id, item_id, overlap) of documents that contain a benchmark item: their ``row_key`` and the item they cover most."""
     items = benchmark.where(F.col("text").isNotNull())
     weights = word_weights(docs, items)
     placed = with_passages(items)
@@ -298,13 +305,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             leaks = search(docs, part, weights).where("item_id IS NOT NULL")
             found = leaks if found is None else found.union(leaks)
     if found is None:
-        return docs.select(F.col("doc_id").cast("long"), F.lit(None).cast("long").alias("item_id"), F.lit(0.0).alias("overlap")).where("false")
-    return found.groupBy("doc_id").agg(F.max_by("item_id", F.struct("overlap", -F.col("item_id"))).alias("item_id"), F.max("overlap").alias("overlap"))
+        return docs.select(row_key().alias("row"), F.col("doc_id").cast("long"), F.lit(None).cast("long").alias("item_id"), F.lit(0.0).alias("overlap")).where("false")
+    return found.groupBy("row", "doc_id").agg(F.max_by("item_id", F.struct("overlap", -F.col("item_id"))).alias("item_id"), F.max("overlap").alias("overlap"))
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: whether it contains a benchmark item, which one, and how much of it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id")).join(leaks, "doc_id", "left").select(
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row")).join(leaks.drop("doc_id"), "row", "left").select(
         "doc_id", F.col("item_id").isNotNull().alias("contaminated"), "item_id", F.coalesce("overlap", F.lit(0.0)).alias("overlap"))

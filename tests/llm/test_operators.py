@@ -380,3 +380,18 @@ def test_near_copies_without_ids_are_linked(spark):
     found = near_copies.near_copies(docs).collect()
     assert sorted(r.component_id is None for r in found) == [False] * 4 + [True]
     assert sum(r.kept for r in found) == 2
+
+
+def test_stages_judge_documents_without_an_id_and_with_shared_ones(spark, tmp_path):
+    passage, base = prose(900, 60), prose(5, 90)
+    rows = [(None, base), (None, base + " more"), (3, base + " less"), (None, f"{prose(6, 40)} {passage}"), (None, prose(7, 80)),
+            (8, passage), (8, prose(8, 80))]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], "doc_id long, text string, row string, mark string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    once = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert {r.text for r in once.collect()} == {t for _, t in rows[2:]} and once.columns == docs.columns
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert {r.text for r in clean.collect()} == {rows[i][1] for i in (0, 1, 2, 4, 6)} and clean.columns == docs.columns
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = decontamination.benchmark_leaks(spark, str(tmp_path)).collect()
+    assert len(found) == 7 and sorted(str(r.doc_id) for r in found if r.contaminated) == ["8", "None"]
