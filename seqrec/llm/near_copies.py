@@ -40,6 +40,7 @@ from pyspark.sql import functions as F
 
 from seqrec.llm import words
 from seqrec.llm.components import components
+from seqrec.llm.memory import releasing
 from seqrec.session import fresh_folder
 
 #: Words in a shingle.
@@ -111,7 +112,7 @@ def signatures(docs: DataFrame, size: int = SHINGLE) -> DataFrame:
                 ], names=["doc_id", "n_shingles", "set_id", "signature"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, signature array<int>")
+        releasing(run), "doc_id long, n_shingles long, set_id long, signature array<int>")
 
 
 def postings(sets: DataFrame, matches: int) -> DataFrame:
@@ -162,7 +163,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame, size: int = SHINGLE) -> DataFr
                                       names=["set_id", "n", "shingles"])
 
     texts = maybe_wanted(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), wanted)
-    sets = (texts.select("text").mapInArrow(run, "set_id long, n long, shingles array<long>")
+    sets = (texts.select("text").mapInArrow(releasing(run), "set_id long, n long, shingles array<long>")
             .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
     folder = fresh_folder(spark, "sets")
     name = "sets_" + folder.rsplit("-", 1)[1]
@@ -217,7 +218,7 @@ def rarest_shingles(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
                 [pa.array(ids[row[early]]), pa.array(n[early]), pa.array(hashes[order][early]), pa.array(left[early])],
                 names=["set_id", "n", "shingle", "left"])
 
-    return sets.select("set_id", "shingles").mapInArrow(run, "set_id long, n long, shingle long, left long")
+    return sets.select("set_id", "shingles").mapInArrow(releasing(run), "set_id long, n long, shingle long, left long")
 
 
 def between_components(sets: DataFrame, labels: DataFrame, similarity: int = SIMILARITY) -> DataFrame:

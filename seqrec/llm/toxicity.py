@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqrec.llm.labelled import fold, training_sample
+from seqrec.llm.memory import releasing
 
 #: Letters of a lexicon entry, least and most, and from how many on misspellings count.
 SHORTEST, LONGEST, FUZZY_FROM = 4, 12, 5
@@ -272,7 +273,7 @@ def fit(sample: DataFrame) -> Lexicon:
             rows += [("harmless", w, 0.0) for w in sorted(found.harmless)] + [("otherwise", "", found.otherwise)]
             yield pa.record_batch([pa.array(c) for c in zip(*rows)], names=["kind", "word", "weight"])
 
-    rows = sample.mapInArrow(run, "kind string, word string, weight double").collect()
+    rows = sample.mapInArrow(releasing(run), "kind string, word string, weight double").collect()
     return Lexicon(
         {r.word: r.weight for r in rows if r.kind == "entry"},
         frozenset(r.word for r in rows if r.kind == "harmless"),
