@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are broadcast.
-BROADCAST_ROWS = 5_000_000
+# Lookup tables up to this many rows are broadcast; with a URI each, they take about 150 MB.
+BROADCAST_ROWS = 1_000_000
 # Items with an index below this are treated as hot when salting.
 HOT_ITEMS = 1000
 

@@ -8,7 +8,14 @@ import os
 
 import duckdb
 
-TABLES = ("playlists", "challenge_playlists", "challenge_holdouts")
+from seqrec.plans import jobs, taste
+
+TABLES = ("playlists", "challenge_playlists", "challenge_holdouts", "playlist_additions")
+
+
+def job(name: str):
+    """The job of that name."""
+    return next((getattr(module, name) for module in (jobs, taste) if hasattr(module, name)), None)
 
 
 def duckdb_rows(sql: str, folder: str):

@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from seqrec.plans import jobs
 from seqrec.plans.reference_sql import reference_sql
-from tests.compare import assert_same
+from tests.compare import assert_same, job
 
 SQL = reference_sql()
 
@@ -18,4 +17,4 @@ def odd():
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_on_odd_tables(spark, odd, name):
-    assert_same(getattr(jobs, name)(spark, odd), SQL[name], odd)
+    assert_same(job(name)(spark, odd), SQL[name], odd)
