@@ -129,8 +129,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def disclosures(beside: DataFrame, counts: DataFrame, n_documents: int) -> DataFrame:
     """(value, word, share) for words that disclose a value beyond the thresholds."""
     pairs = beside.groupBy("value", "word").agg(
-        F.countDistinct("row").alias("together"), F.countDistinct("text_hash").alias("texts"))
-    holding = beside.groupBy("value").agg(F.countDistinct("row").alias("with_value"))
+        F.countDistinct("copy").alias("together"), F.countDistinct("text_hash").alias("texts"))
+    holding = beside.groupBy("value").agg(F.countDistinct("copy").alias("with_value"))
     known = pairs.where(F.col("texts") >= LEAST_TEXTS).join(holding, "value").join(
         counts, F.xxhash64("word") == F.col("_word"))
     share = F.col("together") / F.col("documents")
@@ -163,11 +163,12 @@ def find(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     stored = fresh_folder(spark, "personal-data")
     (whole.select("doc_id", "text", fixed_forms(text).alias("base"))
-     .select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("text_hash"), "base",
+     .select("doc_id", F.monotonically_increasing_id().alias("copy"), F.xxhash64("doc_id", "text").alias("row"), F.xxhash64("text").alias("text_hash"), "base",
              F.when(F.size("base") > 0, neighbours(text, F.col("base"))).alias("near"))
      .write.parquet(stored))
     rows = spark.read.parquet(stored)
-    beside = rows.select("row", "text_hash", F.explode("near").alias("n")).select("row", "text_hash", "n.*")
+    # repeated rows count one by one here, as they do among all documents
+    beside = rows.select("copy", "text_hash", F.explode("near").alias("n")).select("copy", "text_hash", "n.*")
     known = disclosures(beside, word_counts(whole), rows.count())
     words = fresh_folder(spark, "disclosing-words")
     known.groupBy("word").agg(F.max("share").alias("share")).write.parquet(words)

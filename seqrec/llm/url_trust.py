@@ -2,7 +2,7 @@
 
 Rules name a host and the beginning of a path. They decide every page they fit.
 For the rest, hosts are joined by edges: links from one host's pages to another
-host, and the tie between a host and its parent domain. A host's distrust is its
+host, and the tie between a host and its parent domain, if that has pages. A host's distrust is its
 personalised PageRank of blocked pages: the chance that a walk which starts there
 and follows the links ends on one. Its trust is the chance that a walk against the
 links ends on an allowed page. Both are shares of one walk, so they compare with
@@ -86,8 +86,10 @@ def host_edges(pages: DataFrame) -> DataFrame:
         F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target"))
     links = links.where("source <> target").groupBy("source", "target").agg(F.count("*").cast("double").alias("weight"))
     parent = F.regexp_replace("host", r"^[^.]*\.", "")
-    ties = pages.where("host <> ''").select("host").distinct().select("host", parent.alias("parent")).where(
-        F.col("parent").contains(".") & (F.col("parent") != F.col("host")))
+    hosts = pages.where("host <> ''").select("host").distinct()
+    # a parent without pages is a suffix such as co.uk, and its hosts have nothing to do with each other
+    ties = hosts.select("host", parent.alias("parent")).where("parent <> host").join(
+        hosts.withColumnRenamed("host", "parent"), "parent")
     one = F.lit(1.0).alias("weight")
     return links.union(ties.select("host", "parent", one)).union(ties.select("parent", "host", one)).groupBy(
         "source", "target").agg(F.sum("weight").alias("weight"))

@@ -395,3 +395,20 @@ def test_stages_judge_documents_without_an_id_and_with_shared_ones(spark, tmp_pa
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = decontamination.benchmark_leaks(spark, str(tmp_path)).collect()
     assert len(found) == 7 and sorted(str(r.doc_id) for r in found if r.contaminated) == ["8", "None"]
+
+
+def test_hosts_of_a_shared_suffix_are_not_tied(spark):
+    link = '<a href="http://spam.net/">x</a>'
+    pages = [(0, "http://spam.net/", ""), (1, "http://school.co.test/", ""), (2, "http://shop.school.co.test/", "")]
+    pages += [(10 + i, f"http://fan{i}.co.test/", link) for i in range(30)]
+    found = {r.page_id: r.verdict for r in url_trust.judge(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[1] == found[2] == "allow" and found[10] == "block"
+
+
+def test_repeated_rows_do_not_hide_disclosing_words(spark):
+    texts = [f"{prose(i, 20)} ask Zimbelwright at zim@mail.example {prose(i + 50, 20)}" for i in range(4)]
+    texts += [prose(i + 100, 40) + f" write to p{i}@mail.example soon" for i in range(60)]
+    rows = table(spark, texts)
+    clean = [r.text for r in personal_data.sanitise(rows.union(rows).union(rows)).collect()]
+    assert len(clean) == 192 and not any("Zimbelwright" in t for t in clean)
