@@ -26,11 +26,13 @@ from seqrec.sources.playlists import read_challenge, read_holdouts, read_playlis
 class Dump:
     """The tables of one folder: ``playlists``, ``challenge_playlists``, ``challenge_holdouts``."""
 
-    def __init__(self, spark: SparkSession, folder: str, params: Params = Params(), playlists: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, params: Params = Params(), playlists: DataFrame | None = None,
+                 challenge: DataFrame | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.params = params
         self._playlists = playlists
+        self._challenge = challenge
         self._sequences: dict[str, DataFrame] = {}
         self._graphs: dict[str, DataFrame] = {}
         self._queries: dict[str, DataFrame] = {}
@@ -49,6 +51,8 @@ class Dump:
 
     @cached_property
     def challenge(self) -> DataFrame:
+        if self._challenge is not None:
+            return self._challenge
         return read_challenge(self.spark, f"{self.folder}/challenge_playlists.parquet")
 
     @cached_property

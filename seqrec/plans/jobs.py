@@ -226,6 +226,21 @@ def encode_sequence_shards(spark: SparkSession, folder: str, out: str | None = N
     return sharded.select("pid", "shard", "items")
 
 
+def encode_artist_album_shards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """``level, pid, shard, items``: playlists as lists of artists and of albums, in shards like those of tracks.
+
+    Each level has its own vocabulary and its own numbering, written to ``<out>/level=<level>``.
+    """
+    out = out or fresh_folder(spark, "level_sequences")
+    dump = Dump(spark, folder, Params(levels=("artist", "album")))
+    parts = []
+    for level in dump.params.levels:
+        sharded = S.assign_shards(dump.sequences(level), dump.params.shard_rows)
+        sinks.write_sequence_shards(sharded, f"{out}/level={level}")
+        parts.append(sharded.select(F.lit(level).alias("level"), "pid", "shard", "items"))
+    return parts[0].union(parts[1])
+
+
 def sequence_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sequence shards and read every shard file back."""
     out = fresh_folder(spark, "sequences")
