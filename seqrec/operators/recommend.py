@@ -97,39 +97,38 @@ def with_cold_start(queries: DataFrame, pool_size: int, params: Params) -> DataF
     )
 
 
-def candidate_lists(queries: DataFrame, edges: DataFrame, params: Params, bound: int) -> DataFrame:
+def candidate_lists(queries: DataFrame, edges: DataFrame, params: Params, bound: int, scores: bool = False) -> DataFrame:
     """``pid, seed, dsts``: per query and distinct seed, its neighbours in rank order.
 
     Neighbours that are seeds of the query are removed, then the list is cut
     to ``k``. ``bound`` must be at least ``k`` plus the largest number of
-    distinct seeds of any query; it caps the per-item ranking.
+    distinct seeds of any query; it caps the per-item ranking. Edges with a
+    ``rank`` (:mod:`seqrec.sinks.neighbours`) are not ranked again. With
+    ``scores``, ``dsts`` holds structs of ``dst, score``.
     """
     pairs = queries.select("pid", "seeds", F.explode(F.array_distinct("seeds")).alias("seed"))
     used = pairs.select(F.col("seed").alias("src")).distinct()
-    ranked = top_neighbours(edges.join(used, "src", "left_semi"), bound)
+    wanted = edges.join(used, "src", "left_semi")
+    ranked = wanted.where(F.col("rank") <= bound) if "rank" in edges.columns else top_neighbours(wanted, bound)
+    item = F.struct("dst", "score") if scores else F.col("dst")
     lists = ranked.groupBy("src").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "dst"))).alias("_ranked")
+        F.array_sort(F.collect_list(F.struct("rank", item.alias("item")))).alias("_ranked")
     )
-    lists = lists.select(F.col("src").alias("seed"), F.transform("_ranked", lambda x: x["dst"]).alias("_dsts"))
+    lists = lists.select(F.col("src").alias("seed"), F.transform("_ranked", lambda x: x["item"]).alias("_dsts"))
     # Materialised once: counted for the broadcast check, then joined.
     lists = cut_lineage(lists)
     # Each list holds up to `bound` items; the row bound keeps a broadcast small.
     joined = lookup_join(
         pairs, lists, "seed", F.col("seed") < HOT_ITEMS, max_rows=max(1, LIST_ITEMS_BROADCAST // bound)
     )
-    unseen = F.filter("_dsts", lambda d: ~F.array_contains(F.col("seeds"), d))
+    unseen = F.filter("_dsts", lambda d: ~F.array_contains(F.col("seeds"), d["dst"] if scores else d))
     return joined.select("pid", "seed", F.slice(unseen, 1, params.k).alias("dsts"))
 
 
-def candidate_rows(lists: DataFrame, edges: DataFrame) -> DataFrame:
-    """``pid, seed, rank, dst, score``: :func:`candidate_lists` as ranked rows with scores."""
-    rows = lists.select("pid", "seed", F.posexplode("dsts").alias("pos", "dst"))
-    scored = rows.join(
-        edges.select(F.col("src").alias("seed"), "dst", "score"), ["seed", "dst"]
-    )
-    return scored.select(
-        "pid", "seed", (F.col("pos") + 1).cast("int").alias("rank"), "dst", "score"
-    )
+def candidate_rows(lists: DataFrame) -> DataFrame:
+    """``pid, seed, rank, dst, score``: :func:`candidate_lists` with scores as ranked rows."""
+    rows = lists.select("pid", "seed", F.posexplode("dsts").alias("pos", "d"))
+    return rows.select("pid", "seed", (F.col("pos") + 1).cast("int").alias("rank"), "d.dst", "d.score")
 
 
 def vocabulary_size(vocab: DataFrame, level: str) -> int:
@@ -154,7 +153,7 @@ def recommend(
     """``pid, rank, idx, origin, round``: up to ``k`` picks per query.
 
     ``queries`` has ``pid, seeds`` (``array<int>``, possibly empty);
-    ``edges`` has ``src, dst, score`` over the same vocabulary.
+    ``edges`` has ``src, dst, score`` over the same vocabulary, and ``rank`` if stored ranked.
     """
     pool_size = min(params.pool_size, vocab_size)
     # Materialised once: the seed bound and the walk both read it.

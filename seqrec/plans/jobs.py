@@ -26,6 +26,7 @@ from seqrec.plans.dump import Dump
 from seqrec.session import cut_lineage, fresh_folder
 from seqrec.sinks import files as sinks
 from seqrec.sinks.graph_store import GraphStore
+from seqrec.sinks.neighbours import read_neighbours
 from seqrec.sources import files as sources
 
 # Default predicate of the filtered projection: playlists edited since 2017 (UTC).
@@ -443,14 +444,16 @@ def recent_seed_window(spark: SparkSession, folder: str) -> DataFrame:
     return dump.queries("track").select("pid", S.recent_window("seeds", dump.params.window).alias("recent"))
 
 
-def candidate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
-    """Per query and distinct seed: ranked neighbours that are not seeds of the query."""
+def candidate_neighbours(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """Per query and distinct seed: ranked neighbours that are not seeds of the query.
+
+    ``stored`` names a folder of neighbour lists written for the same playlists.
+    """
     dump = Dump(spark, folder)
     size = min(dump.params.pool_size, dump.vocab_size("track"))
     seeded = R.with_cold_start(dump.queries("track").select("pid", "seeds"), size, dump.params)
-    edges = dump.graph("track")
-    lists = R.candidate_lists(seeded, edges, dump.params, R.seed_bound(seeded, dump.params))
-    return R.candidate_rows(lists, edges)
+    edges = read_neighbours(spark, stored) if stored else dump.graph("track")
+    return R.candidate_rows(R.candidate_lists(seeded, edges, dump.params, R.seed_bound(seeded, dump.params), scores=True))
 
 
 def recommend_continuations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
