@@ -8,9 +8,10 @@ all rows whose role is known. The Viterbi path gives every utterance its role.
 
 A conversation can be of any length, and any number of its rows may share a turn. All
 utterances are written in order, and each conversation is cut into blocks by their
-places in the files, so that no block is longer than another; each block is
-reduced to the best score between any two roles at its ends, these few numbers are
-joined into a path over the blocks, and then every block is solved on its own.
+places in the files, so that no block is longer than another. Each block is
+reduced to the best score between any two roles at its ends, and the blocks of one
+file likewise to nine numbers. These are joined into a path over the files, then over
+the blocks of each file, and at last every block is solved on its own.
 
 Defined results for odd input: a null or empty text is an utterance without
 words and is rendered empty; repeated rows are utterances of their own; a null
@@ -142,19 +143,33 @@ def path(emitted: np.ndarray, follow: np.ndarray, first: int, last: int) -> np.n
     return np.array(roles[::-1])
 
 
-def ends(blocks: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
-    """The first and last role of each block on the best path through ``blocks`` (n, 3, 3)."""
-    arrive, back = model["start"], []
+def chain(blocks: np.ndarray, follow: np.ndarray) -> np.ndarray:
+    """What ``between`` gives for all of ``blocks`` (n, 3, 3) in a row."""
+    best = blocks[0]
+    for block in blocks[1:]:
+        arrive = (best[:, :, None] + follow[None]).max(axis=1)
+        best = (arrive[:, :, None] + block[None]).max(axis=1)
+    return best
+
+
+def ends(blocks: np.ndarray, follow: np.ndarray, start: np.ndarray, last: int | None = None) -> np.ndarray:
+    """The first and last role of each block on the best path through ``blocks`` (n, 3, 3).
+
+    ``start`` scores the role at the very beginning; the one at the end may be given.
+    """
+    arrive, back = start, []
     for block in blocks:
         steps = arrive[:, None] + block
         back.append(steps)
-        arrive = (steps.max(axis=0)[:, None] + model["follow"]).max(axis=0)
-    out, last = [], int(back[-1].max(axis=0).argmax())
+        arrive = (steps.max(axis=0)[:, None] + follow).max(axis=0)
+    out = []
+    if last is None:
+        last = int(back[-1].max(axis=0).argmax())
     for n in range(len(blocks) - 1, -1, -1):
         first = int(back[n][:, last].argmax())
         out.append((first, last))
         if n:
-            last = int((back[n - 1].max(axis=0) + model["follow"][:, first]).argmax())
+            last = int((back[n - 1].max(axis=0) + follow[:, first]).argmax())
     return np.array(out[::-1])
 
 
@@ -168,9 +183,18 @@ def recover_roles(rows: DataFrame) -> DataFrame:
     def block_scores(codes: pd.Series) -> pd.Series:
         return codes.map(lambda c: between(emitted[c], follow).ravel())
 
+    @F.pandas_udf("array<double>")
+    def file_scores(scores: pd.Series) -> pd.Series:
+        return scores.map(lambda x: chain(np.reshape(x, (-1, 3, 3)), follow).ravel())
+
+    @F.pandas_udf("array<int>")
+    def file_ends(scores: pd.Series) -> pd.Series:
+        return scores.map(lambda x: ends(np.reshape(x, (-1, 3, 3)), follow, model["start"]) @ np.array([3, 1]))
+
     @F.pandas_udf("array<int>")
-    def block_ends(scores: pd.Series) -> pd.Series:
-        return scores.map(lambda x: ends(np.reshape(x, (-1, 3, 3)), model) @ np.array([3, 1]))
+    def block_ends(scores: pd.Series, border: pd.Series) -> pd.Series:
+        only = np.where(np.eye(3, dtype=bool), 0.0, -np.inf)
+        return pd.Series([ends(np.reshape(x, (-1, 3, 3)), follow, only[b // 3], b % 3) @ np.array([3, 1]) for x, b in zip(scores, border)])
 
     @F.pandas_udf("array<int>")
     def block_roles(codes: pd.Series, border: pd.Series) -> pd.Series:
@@ -181,9 +205,15 @@ def recover_roles(rows: DataFrame) -> DataFrame:
 
     spoken = spoken.withColumn("code", F.expr(_CODE))
     scores = spoken.groupBy(*_KEY).agg(in_order("code").alias("said")).select(*_KEY, block_scores("said.code").alias("scores"))
-    borders = (scores.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("file", "block", "scores"))).alias("blocks"))
-               .select("conv_id", "blocks.file", "blocks.block", block_ends(F.flatten("blocks.scores")).alias("border"))
-               .select(F.col("conv_id").alias("c"), F.inline(F.arrays_zip("file", "block", "border")).alias("f", "b", "border")))
+    # a row per conversation and file, and one per conversation with nine numbers a file
+    files = scores.groupBy("conv_id", "file").agg(F.sort_array(F.collect_list(F.struct("block", "scores"))).alias("blocks"))
+    outer = (files.select("conv_id", "file", file_scores(F.flatten("blocks.scores")).alias("scores"))
+             .groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("file", "scores"))).alias("files"))
+             .select("conv_id", "files.file", file_ends(F.flatten("files.scores")).alias("border"))
+             .select(F.col("conv_id").alias("c"), F.inline(F.arrays_zip("file", "border")).alias("f", "border")))
+    borders = (files.join(outer, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("file") == F.col("f")))
+               .select("c", "f", "blocks.block", block_ends(F.flatten("blocks.scores"), "border").alias("border"))
+               .select("c", "f", F.inline(F.arrays_zip("block", "border")).alias("b", "border")))
     whole = spoken.groupBy(*_KEY).agg(in_order("turn", "part", "code", "text").alias("said"))
     whole = whole.join(borders, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("file") == F.col("f")) & (F.col("block") == F.col("b")))
     solved = whole.select("conv_id", "said", block_roles("said.code", "border").alias("roles"))
