@@ -65,6 +65,7 @@ class Part:
     space: np.ndarray            #: terms by dimensions
     vectors: np.ndarray          #: passages by dimensions, of length 1
     owner: np.ndarray            #: item of each passage
+    peak: np.ndarray             #: greatest share of each term in any passage
 
 
 def plain_words(column: pa.Array) -> Iterator[tuple[words.Block, np.ndarray, np.ndarray]]:
@@ -210,7 +211,8 @@ def prepare(items: DataFrame, weights: np.ndarray) -> Part | None:
             answers[i] = distinct[np.argsort(-weights[bucket_of(distinct)], kind="stable")][:ANSWER_WORDS]
     vectors = np.array(vectors, np.float32)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return Part(rows["item_id"].to_pylist(), sequences, answers, term, space, vectors, np.array(owner))
+    peak = np.maximum((space @ vectors.T).max(axis=1), 0)
+    return Part(rows["item_id"].to_pylist(), sequences, answers, term, space, vectors, np.array(owner), peak)
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
@@ -227,7 +229,11 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
 
 
 def candidates(hashes: np.ndarray, row: np.ndarray, rows: int, part: Part, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(row, item, first word) of windows near an item in the latent space."""
+    """(row, item, first word) of windows near an item in the latent space.
+
+    A window is no nearer to any passage than the greatest shares of its words add up to.
+    Only windows where that is enough are placed in the space.
+    """
     begins = np.searchsorted(row, np.arange(rows + 1))
     place = np.arange(len(row)) - begins[row]
     stripes = np.diff(begins) // STRIPE + 2  # the last one stays empty and parts the rows
@@ -240,13 +246,24 @@ def candidates(hashes: np.ndarray, row: np.ndarray, rows: int, part: Part, weigh
     if not len(use):
         return
     met, first = np.unique(stripe[use], return_index=True)
-    sums = np.add.reduceat(part.space[part.term[bucket[use]]] * weight[use, None], first, axis=0)
-    near = sums @ part.vectors.T
-    follows = np.zeros(len(met), bool)
-    follows[:-1] = met[1:] == met[:-1] + 1
-    near[:-1][follows[:-1]] += near[1:][follows[:-1]]
+    follows = np.append(met[1:] == met[:-1] + 1, False)
     norm = np.sqrt(squares[met] + np.where(follows, squares[np.minimum(met + 1, len(squares) - 1)], 0))
-    for k, passage in zip(*np.nonzero(near >= LEAST_COSINE * norm[:, None])):
+    most = np.add.reduceat(part.peak[part.term[bucket[use]]] * weight[use], first)
+    most = most + np.where(follows, np.roll(most, -1), 0)
+    hopeful = most >= 0.999 * LEAST_COSINE * norm  # room for rounding
+    needed = hopeful | np.roll(hopeful & follows, 1)
+    words_in = np.diff(np.append(first, len(use)))
+    use = use[np.repeat(needed, words_in)]
+    if not len(use):
+        return
+    first = np.cumsum(words_in[needed]) - words_in[needed]
+    sums = np.add.reduceat(part.space[part.term[bucket[use]]] * weight[use, None], first, axis=0) @ part.vectors.T
+    at = np.cumsum(needed) - 1
+    windows = np.flatnonzero(hopeful)
+    near = sums[at[windows]]
+    near[follows[windows]] += sums[at[windows[follows[windows]] + 1]]
+    for n, passage in zip(*np.nonzero(near >= LEAST_COSINE * norm[windows, None])):
+        k = windows[n]
         r = int(np.searchsorted(base, met[k], "right")) - 1
         yield r, int(part.owner[passage]), int(begins[r] + (met[k] - base[r]) * STRIPE)
 
