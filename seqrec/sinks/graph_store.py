@@ -31,6 +31,13 @@ SCHEMAS = {
     "log": "change string, step string",
 }
 PARTITIONS = {"edges": ["src_range"], "sequences": ["batch", "bucket"]}
+#: Edges that a task sums up or sorts, whatever the size of the graph.
+TASK_EDGES = 1_000_000
+
+
+def dealt_in_order(edges: DataFrame, rows: int) -> DataFrame:
+    """``edges`` dealt over tasks by source range, source and target; ``rows`` is their number."""
+    return edges.repartitionByRange(1 + rows // TASK_EDGES, "src_range", "src", "dst")
 
 
 class GraphStore:
@@ -94,9 +101,10 @@ class GraphStore:
         ranges = added.select("src_range").distinct()
         # one number per range of sources
         old = self._read("edges").where(F.col("src_range").isin([r.src_range for r in ranges.collect()]))
-        summed = old.unionByName(added).groupBy("src_range", "src", "dst").agg(F.sum("score").alias("score")).where("score > 0")
-        marked = summed.unionByName(ranges.withColumn("score", F.lit(0).cast("long")), allowMissingColumns=True)
-        (marked.repartitionByRange("src_range", "src", "dst").sortWithinPartitions("src_range", "src", "dst")
+        marks = ranges.withColumn("score", F.lit(0).cast("long"))
+        rows = dealt_in_order(old.unionByName(added).unionByName(marks, allowMissingColumns=True), old.count() + added.count())
+        summed = rows.groupBy("src_range", "src", "dst").agg(F.sum("score").alias("score")).where("score > 0 OR src IS NULL")
+        (summed.sortWithinPartitions("src_range", "src", "dst")
          .write.partitionBy(*PARTITIONS["edges"]).parquet(f"{beside}/edges"))
         sequences.write.partitionBy(*PARTITIONS["sequences"]).parquet(f"{beside}/sequences")
         self._note(change, "written")
@@ -104,7 +112,10 @@ class GraphStore:
 
     def _publish(self, change: str) -> None:
         for table, keys in PARTITIONS.items():
-            (self._read(table, f"{self.path}/changes/{change}").write.mode("overwrite")
+            rows = self._read(table, f"{self.path}/changes/{change}")
+            if table == "edges":  # small files of many edges would be sorted by one task
+                rows = dealt_in_order(rows, rows.count()).sortWithinPartitions("src_range", "src", "dst")
+            (rows.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(f"{self.path}/{table}"))
         self._note(change, "published")
 

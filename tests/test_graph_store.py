@@ -53,6 +53,14 @@ def test_untouched_ranges_keep_their_files(spark, store):
     assert {f for f in before if "src_range=3" not in f} == after
 
 
+def test_edges_of_one_range_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph_store, "TASK_EDGES", 4)
+    store = GraphStore(spark, str(tmp_path / "graph"), WEIGHTS)
+    store.add(table(spark, SEQUENCES), "all")
+    assert len(glob.glob(f"{store.path}/edges/src_range=0/*.parquet")) > 2
+    assert rows(store.edges()) == rows(cooccurrence(table(spark, SEQUENCES), WEIGHTS))
+
+
 @pytest.mark.parametrize("stopped_at", ["edges", "sequences"])
 def test_an_interrupted_change_is_completed_once(spark, store, monkeypatch, stopped_at):
     store.add(table(spark, [1, 2, 3]), "all")
