@@ -252,6 +252,22 @@ def test_mix_meets_its_targets(spark):
     assert sorted(found) == sorted(mixing.mix(docs.repartition(5)).collect())
 
 
+def test_shares_follow_their_schedules_through_the_whole_mix(spark):
+    rows = [(i, f"s{i % 3}", 5 + i % 11) for i in range(6000)]
+    for slopes in ((-0.5, 0.0, 0.5), (-1.0, 1.0, 1.0)):
+        found = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long"), slopes=slopes).collect()
+        read = np.array(sorted((p, r.doc_id % 3, r.size) for r in found for p in r.positions))
+        time, source, size = read.T
+        assert np.abs(np.cumsum(size) / size.sum() - time).max() < 0.01  # time is the part that has been read
+        mean = np.array([size[source == s].sum() for s in range(3)]) / size.sum()
+        slope = slopes - mean @ slopes
+        slope /= max(1, np.abs(slope).max())
+        for a in np.arange(0, 1, 0.2):
+            part = (time >= a) & (time < a + 0.2)
+            share = np.array([size[part & (source == s)].sum() for s in range(3)]) / size[part].sum()
+            assert share == pytest.approx(mean * (1 + slope * (2 * a + 0.2 - 1)), abs=0.02)
+
+
 def test_urls_follow_the_longest_rule_and_the_links(spark):
     pages = [(0, "http://A.Example.NET/en/x?q", ""), (1, "https://example.com/de/1", ""), (2, "no url", None), (3, None, ""),
              (4, "http://spam.example.net/fr/#a", ""), (5, "http://friend.test/x", '<a href="http://spam.example.net/fr/">x</a>'),
