@@ -93,25 +93,28 @@ class PieceEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.concatenate([np.empty(0, np.int32), *(np.array(e.ids, np.int32) for e in found)])
 
-    def _knows(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.known):
-            return np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return self.known[at] == hashes
+    def _find(self, hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
+        """Where each hash stands among the known ones; looked up in rising order, which is several times faster."""
+        at = np.empty(len(hashes), np.int64)
+        at[order] = np.searchsorted(self.known, hashes[order])
+        return at
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of rows: the first row, the number of ids of each row, and all their ids."""
-        for block in words.blocks(column):
+        for block in words.blocks(column, classes=None):
             starts, ends, bounds = pieces(block)
             which, distinct = pd.factorize(words.span_hashes(block.data, starts, ends))
             first = np.empty(len(distinct), np.int64)
             first[which[::-1]] = np.arange(len(which))[::-1]
             if len(self.known) + len(distinct) > KNOWN_PIECES:
                 self._forget()
-            new = ~self._knows(distinct)
+            order = np.argsort(distinct)
+            at = self._find(distinct, order)
+            new = at == len(self.known)
+            new[~new] = self.known[at[~new]] != distinct[~new]
             if new.any():
                 self._learn(block, starts[first[new]], ends[first[new]], distinct[new])
-            at = np.searchsorted(self.known, distinct)
+                at = self._find(distinct, order)
             length, place = self.length[at][which], self.place[at][which]
             total = np.concatenate([[0], np.cumsum(length)])
             ids = self.ids[np.repeat(place - total[:-1], length) + np.arange(total[-1])]

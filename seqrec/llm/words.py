@@ -112,8 +112,8 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
     return mix(joined)
 
 
-def blocks(column: pa.Array, classes: np.ndarray = WORDS, lower: bool = False) -> Iterator[Block]:
-    """Split a string column into blocks of rows with their words; null counts as empty."""
+def blocks(column: pa.Array, classes: np.ndarray | None = WORDS, lower: bool = False) -> Iterator[Block]:
+    """Split a string column into blocks of rows with their words, or without if ``classes`` is None; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -131,8 +131,8 @@ def blocks(column: pa.Array, classes: np.ndarray = WORDS, lower: bool = False) -
         first = last
 
 
-def _block(first: int, data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Block:
-    if not len(data):
+def _block(first: int, data: np.ndarray, offsets: np.ndarray, classes: np.ndarray | None) -> Block:
+    if classes is None or not len(data):
         none = np.empty(0, np.int64)
         return Block(first, len(offsets) - 1, data, offsets, none, none, np.zeros(len(offsets), np.int64))
     kind = classes[data]

@@ -9,13 +9,14 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seqrec.llm import (
     decontamination, mixing, near_copies, personal_data, quality_classifier, quality_rules, token_files, toxicity,
-    transcripts, url_trust)
+    transcripts, url_trust, words)
 from seqrec.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -354,6 +355,11 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path):
     assert kept == [set(range(33)), set(range(30)) | {32}, set(range(30))]
 
 
+def test_text_comes_without_words_where_none_are_asked_for():
+    column = pa.array(["one two", None, "three"])
+    assert [(b.rows, len(b.starts), b.data.tobytes()) for b in words.blocks(column, classes=None)] == [(3, 0, b"one twothree")]
+
+
 def test_token_files_keep_the_training_order(spark, tmp_path):
     docs = table(spark, [prose(i, 20 + i) for i in range(60)]).withColumn("source", F.concat(F.lit("s"), F.col("doc_id") % 3))
     docs.write.parquet(f"{tmp_path}/documents")
