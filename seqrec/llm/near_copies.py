@@ -16,8 +16,8 @@ found in two rounds:
    threshold are confirmed on the full sets, and confirmed links are merged into
    components. This settles nearly all of a group of copies.
 2. Lists that still hold several components are searched for links between them.
-   Their nodes are joined on their rarest shingles under the size and position
-   bounds of the threshold, which no linked pair can miss.
+   Their nodes are joined on their rarest shingles under the size, position and
+   difference bounds of the threshold, which no linked pair can miss.
 
 No link between two groups is lost once a pair shares a posting, and links inside
 a component are not spelled out. A pair exactly at the threshold shares no posting
@@ -53,6 +53,8 @@ COORDINATES = 48
 BUCKETS = 1 << 18
 #: Bits that tell which documents' full sets are wanted (8 MB, whatever the input); any number gives the same links.
 BITS = 1 << 26
+#: Numbers of 64 bits in a sketch of a set; with more of them, fewer large sets are compared in vain.
+SKETCH = 8
 #: Bytes of a row group of full sets; small ones need little memory to write.
 ROW_GROUP = 16 << 20
 
@@ -197,8 +199,19 @@ def bucket_counts(sets: DataFrame) -> np.ndarray:
     return counts
 
 
+def sketches(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
+    """Per row SKETCH numbers; a bit is set if an odd number of the row's ``hashes`` falls on it.
+
+    What two sets share cancels out, so their sketches differ in no more bits than the sets in hashes.
+    """
+    bit = (hashes.view(np.uint64) >> np.uint64(32)) % np.uint64(64 * SKETCH)
+    found = np.zeros((rows, SKETCH), np.uint64)
+    np.bitwise_xor.at(found, (row, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    return found.view(np.int64)
+
+
 def rarest_shingles(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """(set_id, n, shingle, left): the shingles at which a set must meet any set it is linked with.
+    """(set_id, n, shingle, left, sketch): the shingles at which a set must meet any set it is linked with.
 
     Shingles are ordered by how full their hash bucket is, so that common ones
     come last. ``left`` counts the shingles from this one on.
@@ -213,26 +226,33 @@ def rarest_shingles(sets: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
             order = np.lexsort((hashes, shared.value[hashes & (BUCKETS - 1)], row))
             left = bounds[1:][row] - np.arange(len(row))
             early = left * 100 >= n * similarity
-            ids = batch.column(0).to_numpy()
+            ids, sketch = batch.column(0).to_numpy(), sketches(row, hashes, len(batch))[row[early]]
+            places = np.arange(len(sketch) + 1, dtype=np.int32) * SKETCH
             yield pa.record_batch(
-                [pa.array(ids[row[early]]), pa.array(n[early]), pa.array(hashes[order][early]), pa.array(left[early])],
-                names=["set_id", "n", "shingle", "left"])
+                [pa.array(ids[row[early]]), pa.array(n[early]), pa.array(hashes[order][early]), pa.array(left[early]),
+                 pa.ListArray.from_arrays(pa.array(places), pa.array(sketch.ravel()))],
+                names=["set_id", "n", "shingle", "left", "sketch"])
 
-    return sets.select("set_id", "shingles").mapInArrow(releasing(run), "set_id long, n long, shingle long, left long")
+    return sets.select("set_id", "shingles").mapInArrow(
+        releasing(run), "set_id long, n long, shingle long, left long, sketch array<long>")
 
 
 def between_components(sets: DataFrame, labels: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of sets from different components that may reach the threshold.
 
     ``labels`` (set_id, component) says which sets to search. A linked pair meets
-    at a shingle early enough in both sets to leave room for the overlap it needs.
+    at a shingle early enough in both sets to leave room for the overlap it needs,
+    and its sketches differ in no more bits than the sets may in shingles. Many sets
+    that are alike, but not alike enough, thus give hardly any pairs.
     """
     early = rarest_shingles(sets, similarity).join(labels, "set_id")
     need = f"(a.n + b.n) * {similarity}"
+    differing = " + ".join(f"bit_count(a.sketch[{i}] ^ b.sketch[{i}])" for i in range(SKETCH))
     return early.alias("a").join(early.alias("b"), F.expr(
         "a.shingle = b.shingle AND a.component <> b.component AND (a.n < b.n OR a.n = b.n AND a.set_id < b.set_id)"
         f" AND a.n * 100 >= b.n * {similarity}"
         f" AND a.left * {100 + similarity} >= {need} AND b.left * {100 + similarity} >= {need}"
+        f" AND ({differing}) * {100 + similarity} <= (a.n + b.n) * {100 - similarity}"
     )).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
@@ -268,7 +288,7 @@ def near_copies(docs: DataFrame, size: int = SHINGLE, similarity: int = SIMILARI
         "token", "set_id", F.coalesce("component", "set_id").alias("component"))
     mixed = labelled.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
     open_ = labelled.join(mixed, "token", "left_semi").select("set_id", "component").distinct()
-    more = confirmed(store(between_components(whole, open_, similarity), "pairs"), whole, similarity)
+    more = store(confirmed(store(between_components(whole, open_, similarity), "pairs"), whole, similarity), "links")
     final = components(merged.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     grouped = signed.join(final, F.col("set_id") == F.col("node"), "left").select(

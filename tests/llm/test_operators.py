@@ -76,6 +76,21 @@ def test_near_copies_equal_brute_force(spark, size, similarity):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_sets_not_alike_enough_give_few_pairs(spark):
+    """Many sets with a common core: those near the threshold are paired, all others hardly ever."""
+    rng = np.random.default_rng(3)
+    core, sets = rng.integers(-1 << 63, 1 << 63, 150), []
+    for i in range(240):
+        own = 16 if i % 12 else 8
+        sets.append([*rng.permutation(core)[own:].tolist(), *rng.integers(-1 << 63, 1 << 63, own).tolist()])
+    rows = spark.createDataFrame([(i, len(x), x) for i, x in enumerate(sets)], "set_id long, n long, shingles array<long>")
+    labels = rows.select("set_id", F.col("set_id").alias("component"))
+    found = {tuple(sorted(r)) for r in near_copies.between_components(rows, labels, 80).collect()}
+    overlap = {(a, b): len({*sets[a]} & {*sets[b]}) for a, b in combinations(range(len(sets)), 2)}
+    linked = {pair for pair, both in overlap.items() if both * 100 >= (300 - both) * 80}
+    assert linked and linked <= found and len(found) < len(linked) + len(sets)
+
+
 def test_plain_counts_equal_brute_force(spark):
     texts = [*ODD, "a b c a b c\n\na b c\n a b c\na b c", "# 5 * <x>|\n# 5 * <x>|", prose(1, 80)]
     docs = table(spark, texts)
