@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqrec.operators.graph import cooccurrence
+from seqrec.operators.graph import pairs_by_distance
 from seqrec.session import cut_lineage
 
 #: Columns of each table, and those it is partitioned by.
@@ -35,6 +35,12 @@ PARTITIONS = {"edges": ["src_range"], "sequences": ["batch", "bucket"]}
 TASK_EDGES = 1_000_000
 
 
+def scores(sequences: DataFrame, weights: Sequence[int]) -> DataFrame:
+    """``src, dst, score`` of every pair in ``sequences``, not summed up yet: a change sums them with the stored ones."""
+    return pairs_by_distance(sequences, weights, []).select(
+        F.col("src").cast("int"), F.col("dst").cast("int"), F.col("weight").cast("long").alias("score"))
+
+
 def dealt_in_order(edges: DataFrame, rows: int) -> DataFrame:
     """``edges`` dealt over tasks by source range, source and target; ``rows`` is their number."""
     return edges.repartitionByRange(1 + rows // TASK_EDGES, "src_range", "src", "dst")
@@ -66,7 +72,7 @@ class GraphStore:
             return
         bucket = F.pmod(F.xxhash64("pid"), F.lit(self.buckets)).cast("int")
         rows = cut_lineage(sequences.select("pid", "items", F.lit(batch).alias("batch"), bucket.alias("bucket")))
-        self._change(rows, cooccurrence(rows, self.weights))
+        self._change(rows, scores(rows, self.weights))
 
     def withdraw(self, pids: DataFrame) -> None:
         """Take out every stored sequence whose ``pid`` is in ``pids``, and what it gave to the graph."""
@@ -78,7 +84,7 @@ class GraphStore:
         # one row per stored partition at most
         touched = F.broadcast(gone.select("batch", "bucket").distinct())
         kept = stored.join(touched, ["batch", "bucket"], "left_semi").join(wanted, "pid", "left_anti")
-        taken = cooccurrence(gone, self.weights).withColumn("score", -F.col("score"))
+        taken = scores(gone, self.weights).withColumn("score", -F.col("score"))
         self._change(kept.unionByName(touched, allowMissingColumns=True), taken)
 
     def _read(self, table: str, folder: str | None = None) -> DataFrame:
@@ -90,14 +96,14 @@ class GraphStore:
             return self.spark.createDataFrame([], SCHEMAS[table])
 
     def _change(self, sequences: DataFrame, edges: DataFrame) -> None:
-        """Replace the partitions of ``sequences`` and add ``edges`` to the stored scores.
+        """Replace the partitions of ``sequences`` and add ``edges``, in which pairs may repeat, to the stored scores.
 
         Every touched partition gets a row without items or score, for one that has
         nothing else would not be replaced.
         """
         change = uuid.uuid4().hex
         beside = f"{self.path}/changes/{change}"
-        added = cut_lineage(edges.withColumn("src_range", F.floor(F.col("src") / self.range_size).cast("int")))
+        added = edges.withColumn("src_range", F.floor(F.col("src") / self.range_size).cast("int"))
         ranges = added.select("src_range").distinct()
         # one number per range of sources
         old = self._read("edges").where(F.col("src_range").isin([r.src_range for r in ranges.collect()]))

@@ -61,6 +61,14 @@ def test_edges_of_one_range_are_written_by_several_tasks(spark, tmp_path, monkey
     assert rows(store.edges()) == rows(cooccurrence(table(spark, SEQUENCES), WEIGHTS))
 
 
+def test_pairs_are_dealt_over_tasks_before_they_are_summed(spark, store, monkeypatch):
+    real, dealt = graph_store.dealt_in_order, []
+    monkeypatch.setattr(graph_store, "dealt_in_order", lambda edges, n: dealt.append(n) or real(edges, n))
+    store.add(spark.createDataFrame([(pid, [1, 2]) for pid in range(8)], "pid long, items array<int>"), "all")
+    assert dealt[0] == 8  # tasks are as many as the pairs need, however many of them are equal
+    assert rows(store.edges()) == [(1, 2, 8 * WEIGHTS[0])]
+
+
 @pytest.mark.parametrize("stopped_at", ["edges", "sequences"])
 def test_an_interrupted_change_is_completed_once(spark, store, monkeypatch, stopped_at):
     store.add(table(spark, [1, 2, 3]), "all")
